@@ -35,7 +35,7 @@ REASON_EMPTY_ID = "empty id in list"
 REASON_BAD_ID = "id is not an int"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each raw line once, keeping the line.
 
     An id is valid when it is '-'? and ASCII digits in the int range with
@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Adds user_id, slot, question_ids (array<int>, empty for a list of only
     commas) and reason (null for a well-formed line, else why it is
-    rejected).
+    rejected). ``keep`` names further input columns to carry along.
     """
     fields = F.split(F.col("line"), "_", -1)
     user_text = F.get(fields, 0)
@@ -74,6 +74,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "kind",
         "line",
         "dumped_at",
+        *keep,
         user_id.alias("user_id"),
         F.get(fields, 1).alias("slot"),
         ids.alias("question_ids"),
