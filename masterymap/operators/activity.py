@@ -25,8 +25,12 @@ POINT_KEY = ("user_id", "subject", "year", "area", "point_id")
 
 # An empty inner id: a comma at the start, or two commas with only spaces between.
 _EMPTY_ID_PATTERN = r"(^|,) *(,|\z)"
-# Any character that cannot occur in a list of integers with surrounding spaces.
-_FOREIGN_CHAR_PATTERN = r"[^0-9 ,-]"
+# A list of non-empty ids breaks the form ' *-?[0-9]+ *' exactly when it holds
+# a character other than digits, spaces, commas and '-', a '-' not followed
+# by a digit, a '-' right after a digit, or two digit runs split by spaces.
+_MALFORMED_ID_PATTERN = r"[^0-9 ,-]|-(?![0-9])|[0-9]-|[0-9] +[0-9-]"
+# Only an id of ten or more digits can fall outside the int range.
+_LONG_ID_PATTERN = r"[0-9]{10}"
 
 REASON_FIELDS = "fewer than three fields"
 REASON_EMPTY_LIST = "empty id field"
@@ -39,10 +43,10 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each raw line once, keeping the line.
 
     An id is valid when it is '-'? and ASCII digits in the int range with
-    only spaces around it. With no other characters in the list, that is
-    exactly when its int cast succeeds, so one cast of the split list
-    both checks and converts every id (no regex over the whole list, which
-    lines of thousands of ids would make slow).
+    only spaces around it. The form is checked with one regex over the
+    list that needs no backtracking (lines hold thousands of ids); the
+    range is checked from the int cast of the split list, which is needed
+    anyway, and only on lists with a run of ten or more digits.
 
     Adds user_id, slot, question_ids (array<int>, empty for a list of only
     commas) and reason (null for a well-formed line, else why it is
@@ -64,9 +68,9 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             (id_list != F.lit("")) & id_list.rlike(_EMPTY_ID_PATTERN),
             F.lit(REASON_EMPTY_ID),
         )
+        .when(id_list.rlike(_MALFORMED_ID_PATTERN), F.lit(REASON_BAD_ID))
         .when(
-            id_list.rlike(_FOREIGN_CHAR_PATTERN)
-            | F.exists(ids, lambda x: x.isNull()),
+            id_list.rlike(_LONG_ID_PATTERN) & F.exists(ids, lambda x: x.isNull()),
             F.lit(REASON_BAD_ID),
         )
     )
@@ -84,7 +88,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def _accepted(parsed: DataFrame, on_error: str) -> DataFrame:
     if on_error == "drop":
-        return parsed.where(F.col("reason").isNull())
+        return parsed
     if on_error == "fail":
         failure = F.raise_error(
             F.concat(
@@ -109,10 +113,21 @@ def parse_activity(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     ``on_error='drop'`` drops malformed lines whole; ``on_error='fail'``
     fails the job on the first malformed line.
     """
-    accepted = _accepted(parse_lines(lines), on_error)
-    return accepted.select(
-        "kind", "user_id", "slot", F.explode("question_ids").alias("question_id")
-    )
+    checked = _accepted(parse_lines(lines), on_error)
+    return explode_ids(checked, ("kind", "user_id", "slot"))
+
+
+def explode_ids(parsed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row per id of each well-formed parsed line, with ``columns``.
+
+    The ids of a malformed line are nulled inside the explode itself, so
+    the parse runs once per line in the same projection and needs no
+    separate filter before the explode.
+    """
+    accepted_ids = F.when(F.col("reason").isNull(), F.col("question_ids"))
+    return parsed.select(
+        *columns, F.explode_outer(accepted_ids).alias("question_id")
+    ).where(F.col("question_id").isNotNull())
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

@@ -79,9 +79,7 @@ def start_weak_points_stream(
         else quarantine.trigger(processingTime=trigger)
     ).start()
 
-    answers = parsed.where(F.col("reason").isNull()).select(
-        "kind", "user_id", F.explode("question_ids").alias("question_id")
-    )
+    answers = activity.explode_ids(parsed, ("kind", "user_id"))
     lookup = bounded_broadcast(question_points(questions))
     counts = (
         answers.join(lookup, "question_id", "inner")
