@@ -31,6 +31,8 @@ _EMPTY_ID_PATTERN = r"(^|,) *(,|\z)"
 _MALFORMED_ID_PATTERN = r"[^0-9 ,-]|-(?![0-9])|[0-9]-|[0-9] +[0-9-]"
 # Only an id of ten or more digits can fall outside the int range.
 _LONG_ID_PATTERN = r"[0-9]{10}"
+# Stands for a failed cast when the cast ids are joined to text; no int prints it.
+_NULL_MARK = "n"
 
 REASON_FIELDS = "fewer than three fields"
 REASON_EMPTY_LIST = "empty id field"
@@ -46,7 +48,9 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     only spaces around it. The form is checked with one regex over the
     list that needs no backtracking (lines hold thousands of ids); the
     range is checked from the int cast of the split list, which is needed
-    anyway, and only on lists with a run of ten or more digits.
+    anyway, and only on lists with a run of ten or more digits. No lambda
+    function is used, so the whole parse stays in whole-stage code
+    generation and shares its common subexpressions.
 
     Adds user_id, slot, question_ids (array<int>, empty for a list of only
     commas) and reason (null for a well-formed line, else why it is
@@ -70,7 +74,8 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         )
         .when(id_list.rlike(_MALFORMED_ID_PATTERN), F.lit(REASON_BAD_ID))
         .when(
-            id_list.rlike(_LONG_ID_PATTERN) & F.exists(ids, lambda x: x.isNull()),
+            id_list.rlike(_LONG_ID_PATTERN)
+            & F.array_join(ids, ",", _NULL_MARK).contains(_NULL_MARK),
             F.lit(REASON_BAD_ID),
         )
     )

@@ -71,7 +71,9 @@ def weak_points_job(
     aggregation runs once and later reads do not replay it.
     """
     questions = read_questions(spark, catalog_path)
-    lines = read_activity(spark, export_paths, export_format)
+    lines = read_activity(
+        spark, export_paths, export_format, spark.sparkContext.defaultParallelism
+    )
     write_quarantine(lines, quarantine_path)
     weak = compute_weak_points(questions, lines, threshold)
     if results_path:

@@ -31,7 +31,11 @@ def question_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activity_lines(
     spark: SparkSession, tables_dir: str, kinds: tuple[str, ...] = KINDS
 ) -> DataFrame:
-    return read_activity(spark, export_paths(tables_dir, kinds))
+    return read_activity(
+        spark,
+        export_paths(tables_dir, kinds),
+        min_partitions=spark.sparkContext.defaultParallelism,
+    )
 
 
 def store_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

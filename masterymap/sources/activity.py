@@ -34,13 +34,22 @@ def _tag(df: DataFrame, kind: str) -> DataFrame:
 
 
 def read_activity(
-    spark: SparkSession, paths_by_kind: Mapping[str, str], format: str = "parquet"
+    spark: SparkSession,
+    paths_by_kind: Mapping[str, str],
+    format: str = "parquet",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Read every export into ``(kind string, line string, dumped_at timestamp_ntz)``.
 
     ``format='parquet'`` expects columns value and dumped_at. ``format='text'``
     reads plain text files, one line per row, and takes dumped_at from the
     modification time of the file holding the line.
+
+    Each line later explodes into one row per listed id. When the exports
+    come as so few unsplittable files that the scan has fewer than
+    ``min_partitions`` partitions, the raw lines are spread evenly first so
+    that the explode runs on every core; a scan with enough splits (the
+    normal case for large exports) is left as it is, with no shuffle.
     """
     parts = []
     for kind, path in paths_by_kind.items():
@@ -54,7 +63,10 @@ def read_activity(
         else:
             raw = spark.read.format(format).schema(EXPORT_SCHEMA).load(path)
         parts.append(_tag(raw, kind))
-    return reduce(DataFrame.unionByName, parts)
+    lines = reduce(DataFrame.unionByName, parts)
+    if min_partitions and lines.rdd.getNumPartitions() < min_partitions:
+        lines = lines.repartition(min_partitions)
+    return lines
 
 
 def read_activity_stream(

@@ -11,7 +11,7 @@ def spark():
         master="local[4]",
         app_name="masterymap-tests",
         shuffle_partitions=8,
-        conf={"spark.sql.adaptive.coalescePartitions.enabled": "true"},
+        conf={"spark.driver.memory": "8g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
