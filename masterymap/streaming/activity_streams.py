@@ -18,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from masterymap.operators import activity, mastery
 from masterymap.operators.activity import POINT_KEY
 from masterymap.operators.catalog import question_points
+from masterymap.operators.cells import rate_cells
 from masterymap.operators.joins import bounded_broadcast
 from masterymap.sources.activity import read_activity_stream
+from masterymap.sources.store import write_cells
 from masterymap.streaming.sink import batch_writer, read_current
 
 TOTALS_KEY = ("kind", "day")
@@ -155,3 +157,16 @@ def start_export_totals_stream(
 def current_export_totals(spark: SparkSession, results_path: str) -> DataFrame:
     """Export totals per kind and day as of the last committed batch."""
     return read_current(spark, results_path, TOTALS_KEY)
+
+
+def publish_weak_points(
+    spark: SparkSession, results_path: str, store_path: str, version: int
+) -> None:
+    """Replace the store's ``grasp`` table with the stream's current weak points.
+
+    Changed weak points get this version; points that are no longer weak
+    are gone from the table afterwards. The store's other tables stay as
+    they are, and a failed publish leaves the previous ``grasp`` readable.
+    """
+    current = current_weak_points(spark, results_path)
+    write_cells(rate_cells(current, version), store_path, "replace_tables")

@@ -3,6 +3,7 @@
 import datetime
 
 from masterymap.operators import activity, mastery
+from masterymap.sources.store import read_cells
 from masterymap.streaming import activity_streams
 
 CATALOG = "question_id int, points array<int>, subject int, year int, area int"
@@ -21,7 +22,7 @@ def test_restart_resumes_without_loss_or_double_count(spark, tmp_path):
     late = datetime.datetime(2026, 2, 20)
     # Made-up export lines for the test, one malformed.
     first = {
-        "wrong": [("7_a_1,1", day), ("8_a_2", day)],
+        "wrong": [("7_a_1,1", day), ("8_a_2", day), ("9_a_1", day)],
         "finish": [("7_a_2", day), ("bad_line", day)],
         "collect": [("7_a_1", day)],
     }
@@ -68,6 +69,13 @@ def test_restart_resumes_without_loss_or_double_count(spark, tmp_path):
     assert (7, 100) not in {(r["user_id"], r["point_id"]) for r in stream.collect()}
     assert spark.read.parquet(quarantine).count() == 1
 
+    store = str(tmp_path / "store")
+    activity_streams.publish_weak_points(spark, results, store, 5)
+    published = read_cells(spark, store, "grasp").collect()
+    assert len(published) == stream.count() == 1
+    assert (7, 100) not in {(int(r["row_key"]), int(r["qualifier"].split(":")[3]))
+                            for r in published}
+
     totals = {(r["kind"], str(r["day"])): r for r in
               activity_streams.current_export_totals(spark, totals_res).collect()}
     assert totals[("finish", "2026-03-05")]["n_lines"] == 4
