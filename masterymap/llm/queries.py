@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterymap.llm.language_model import score_texts
 from masterymap.llm.mixing import mix_sources, taken_words
 from masterymap.llm.packing import pack_documents
 from masterymap.llm.quality import quality_score, train_quality
@@ -90,3 +91,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all vectors with equal labels: cosine 0.93 or more."""
     return near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of all documents; ids whose CRC-32 leaves 2 by 7 are held out."""
+    scores = score_texts(read_table(spark, tables_dir, "documents"), fold("doc_id", 7) != 2)
+    return scores.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
