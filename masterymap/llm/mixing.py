@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from masterymap.llm.tables import stored
 
 MAX_REPEATS = 3  # times a document may be taken
-TOGETHER = 20_000  # documents of a source that are decided together
+TOGETHER = 4_000  # documents of a source that are decided together
 MIX_COLUMNS = ["row_key", "doc_id", "size", "rows", "source_size", "target", "copies"]
 WORD = r"[^\x20\x09-\x0D]+"
 
