@@ -19,12 +19,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterymap.llm.tables import stored
+from masterymap.llm.tables import packed_numbers, stored, unpacked_numbers
 
 CLASSES = 256  # restaurants: classes of preceding words, by hash
 CHUNK_BYTES = 4 << 20  # text counted together
@@ -146,16 +145,6 @@ def word_probability(
     return (seats + (STRENGTH + DISCOUNT * tables) * parent) / (STRENGTH + customers)
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compressed 32-bit numbers, all low bytes first, then the next ones."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
 WORD_PARTS = {"words": np.uint64, "per_word": np.uint16}
 ENTRY_PARTS = {"classes": np.uint8, "counts": np.uint32}
 
@@ -171,7 +160,7 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
                 learned = part["learned"].to_numpy(bool)
                 found = count_chunk(part["text"].to_list(), learned)
                 row = {k: v.tobytes() for k, v in found.items() if k != "ends"}
-                row |= {"tokens": _packed(found["tokens"])}
+                row |= {"tokens": packed_numbers(found["tokens"])}
                 row |= {"chunk": task << 32 | number, "n_tokens": len(found["tokens"])}
                 row |= {"doc_ids": part["doc_id"].astype(object).where(part["doc_id"].notna(), None).to_list()}
                 yield pd.DataFrame([row | {"learned": learned.tolist(), "ends": found["ends"].tolist()}])
@@ -299,7 +288,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             np.log10((seen[word] + 1) / (trained + totals["types"] + 1)),
             np.log10(word_probability(seats, sent[word], place, totals)),
         ]
-        tokens = _unpacked(row["tokens"])
+        tokens = unpacked_numbers(row["tokens"])
         starts = np.concatenate([[0], row["ends"][:-1]]).astype(np.int64)
         n, known, base, model = (np.add.reduceat(x[tokens].astype(float), starts) for x in by_entry)
         return pd.DataFrame(

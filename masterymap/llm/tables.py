@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +29,13 @@ def fold(column: str, folds: int) -> Column:
     """Remainder of the CRC-32 of the column as text; a null counts as empty text."""
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))
     return F.crc32(text.cast("binary")) % folds
+
+
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, all low bytes first, then the next ones."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from masterymap.llm.tables import packed_numbers, unpacked_numbers
+
 SLOT_BITS = 22
 SLOTS = 1 << SLOT_BITS  # hashed pieces of text
 SIZES = (4, 6)  # bytes of a piece
@@ -49,6 +51,15 @@ def text_slots(text: str | None) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
+def packed_features(text: str | None) -> bytes:
+    """The distinct slots of a text, as compressed steps from one to the next."""
+    return packed_numbers(np.diff(np.unique(text_slots(text)), prepend=np.uint32(0)))
+
+
+def _slots_of(features: bytes) -> np.ndarray:
+    return np.cumsum(unpacked_numbers(features), dtype=np.int64)
+
+
 @dataclass
 class ToxicityModel:
     index: np.ndarray  # feature number by slot
@@ -66,14 +77,15 @@ def _sigmoid(x):
 
 
 def fit_positive_unlabelled(
-    toxic: list[np.ndarray],
-    unlabelled: list[np.ndarray],
+    toxic: list[bytes],
+    unlabelled: list[bytes],
     prior: float,
     features: int = 2048,
     steps: int = 300,
 ) -> ToxicityModel:
     """Logistic classifier under the non-negative positive-unlabelled risk.
 
+    Texts come as :func:`packed_features`, which keeps a sample small.
     Keeps the ``features`` slots that toxic texts hold most in excess of
     unlabelled ones, then follows the gradient of the corrected risk. While
     the estimated loss of clean texts is below zero, its gradient is
@@ -85,21 +97,22 @@ def fit_positive_unlabelled(
     base = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return ToxicityModel(index, np.zeros(0), base)
-    share = [
-        np.bincount(np.concatenate(x), minlength=SLOTS) / len(x) for x in (toxic, unlabelled)
-    ]
+    share = [np.zeros(SLOTS, np.float32) for _ in range(2)]
+    for counts, texts in zip(share, (toxic, unlabelled)):
+        for text in texts:
+            counts[_slots_of(text)] += 1 / len(texts)
     # Share of toxic texts less what clean texts alone would show.
     clean = np.maximum(share[1] - prior * share[0], 0) / (1 - prior)
     floor = 2 / len(unlabelled)
     gain = share[0] * np.log((share[0] + floor) / (clean + floor))
-    kept = np.argsort(-gain, kind="stable")[:features]
-    kept = kept[gain[kept] > 0]
+    kept = np.flatnonzero(gain > 0)
+    kept = kept[np.argsort(-gain[kept], kind="stable")[:features]]
     index[kept] = np.arange(len(kept))
 
-    def matrix(texts: list[np.ndarray]) -> np.ndarray:
+    def matrix(texts: list[bytes]) -> np.ndarray:
         x = np.zeros((len(texts), len(kept)), np.float32)
-        for row, slots in zip(x, texts):
-            found = index[slots]
+        for row, text in zip(x, texts):
+            found = index[_slots_of(text)]
             row[found[found >= 0]] = 1
         return x
 
@@ -125,8 +138,8 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_toxic: int = 3000,
-    max_unlabelled: int = 5000,
+    max_toxic: int = 2000,
+    max_unlabelled: int = 4000,
     prior: float | None = None,
 ) -> ToxicityModel:
     """Fit on bounded samples, chosen by hash, of toxic and of other texts.
@@ -157,7 +170,7 @@ def train_toxicity(
     @pandas_udf("binary")
     def features_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([np.unique(text_slots(t)).tobytes() for t in texts])
+            yield pd.Series([packed_features(t) for t in texts])
 
     rows = (
         docs.select("doc_id", "text")
@@ -166,7 +179,7 @@ def train_toxicity(
         .limit(2 * (max_toxic + max_unlabelled))
         .collect()
     )
-    found = [(r["in"], np.frombuffer(r.features, np.uint32)) for r in rows]
+    found = [(r["in"], bytes(r.features)) for r in rows]
     return fit_positive_unlabelled(
         [x for groups, x in found if True in groups],
         [x for groups, x in found if False in groups],
