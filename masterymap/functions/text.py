@@ -46,23 +46,27 @@ def double_text(c: Column | str) -> Column:
     """A double as the shortest decimal that reads back as the same value.
 
     Plain notation with at least one digit after the point (0.55, 1.0).
-    Spark prints doubles outside [1e-3, 1e7) in scientific notation; those
-    are expanded through an exact decimal and trailing zeros removed.
+    Spark prints doubles outside [1e-3, 1e7) in scientific notation; the point
+    of those is moved within their digits, so none is lost.
     """
     c = _col(c)
     shortest = c.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(
-            shortest.try_cast("decimal(38,19)").cast("string"), r"0+\z", ""
-        ),
-        r"\.\z",
-        ".0",
+    parts = F.split(F.ltrim(shortest, F.lit("-")), r"[.E]")
+    power = F.get(parts, 2).try_cast("int")
+    digits = F.regexp_replace(F.concat(F.get(parts, 0), F.get(parts, 1)), r"(?<=.)0+\z", "")
+    whole = power + 1  # digits before the point
+    large = F.concat(
+        F.rpad(F.substring(digits, F.lit(1), whole), whole, F.lit("0")),
+        F.lit("."),
+        F.when(F.length(digits) > whole, F.substring(digits, whole + 1, F.length(digits)))
+        .otherwise(F.lit("0")),
     )
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(~shortest.contains("E"), shortest)
-        .otherwise(F.coalesce(expanded, shortest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    moved = F.concat(
+        F.when(shortest.startswith("-"), F.lit("-")).otherwise(F.lit("")),
+        F.when(power < 0, small).otherwise(large),
     )
+    return F.when(shortest.contains("E"), moved).otherwise(shortest)
 
 
 def compose_key(*parts: Column | str) -> Column:

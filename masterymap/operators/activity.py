@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from masterymap.functions import int_text
 from masterymap.operators.catalog import question_points
 from masterymap.operators.joins import bounded_broadcast
+from masterymap.sources.activity import KINDS
 
 POINT_KEY = ("user_id", "subject", "year", "area", "point_id")
 
@@ -187,38 +188,38 @@ def point_counts(scored: DataFrame) -> DataFrame:
 
 
 def activity_totals(
-    lines: DataFrame, questions: DataFrame, max_broadcast_rows: int | None = None
+    lines: DataFrame,
+    questions: DataFrame,
+    max_broadcast_rows: int | None = None,
+    kinds: tuple[str, ...] = KINDS,
 ) -> DataFrame:
     """Per export: lines, rejected lines, answers, matched answers, learner-points.
 
-    Line-level figures come from the parsed lines without exploding them;
-    matched figures from the per-point counts, so the only shuffles are two
-    small aggregations.
+    Lines are parsed and exploded once: the first row of each line also stands
+    for the line. Counts per learner-point come first, so the only shuffles
+    are two aggregations. Exports without lines have a row of zeros.
     """
-    parsed = parse_lines(lines)
-    line_totals = parsed.groupBy("kind").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
-        F.coalesce(
-            F.sum(F.when(F.col("reason").isNull(), F.size("question_ids"))),
-            F.lit(0),
-        )
-        .cast("bigint")
-        .alias("n_answers"),
+    answer_ids = F.when(F.col("reason").isNull(), F.col("question_ids"))
+    rows = parse_lines(lines).select(
+        "kind", "user_id", "reason", F.posexplode_outer(answer_ids).alias("at", "question_id")
     )
-    answers = parse_activity(lines)
-    counts = point_counts(scored_answers(answers, questions, max_broadcast_rows))
-    matched = counts.groupBy("kind").agg(
-        F.sum("n").alias("n_matched"), F.count(F.lit(1)).alias("n_user_points")
+    lookup = bounded_broadcast(question_points(questions), max_broadcast_rows)
+    first = F.coalesce(F.col("at"), F.lit(0)) == 0
+    points = rows.join(lookup, "question_id", "left").groupBy("kind", *POINT_KEY).agg(
+        F.count_if(first).alias("lines"),
+        F.count_if(first & F.col("reason").isNotNull()).alias("rejected"),
+        F.count("question_id").alias("answers"),
     )
-    return line_totals.join(matched, "kind", "left").select(
-        "kind",
-        "n_lines",
-        "n_rejected",
-        "n_answers",
-        F.coalesce("n_matched", F.lit(0)).cast("bigint").alias("n_matched"),
-        F.coalesce("n_user_points", F.lit(0)).cast("bigint").alias("n_user_points"),
+    matched = F.col("point_id").isNotNull()
+    totals = points.groupBy("kind").agg(
+        F.sum("lines").alias("n_lines"),
+        F.sum("rejected").alias("n_rejected"),
+        F.sum("answers").alias("n_answers"),
+        F.sum(F.when(matched, F.col("answers"))).alias("n_matched"),
+        F.count_if(matched).alias("n_user_points"),
     )
+    every = lines.sparkSession.createDataFrame([(k,) for k in kinds], "kind string")
+    return every.join(totals, "kind", "left").na.fill(0)
 
 
 def user_wrong_rate(lines: DataFrame) -> DataFrame:
@@ -227,16 +228,17 @@ def user_wrong_rate(lines: DataFrame) -> DataFrame:
     No catalog lookup; bookmarks are counted but do not enter the rate.
     Counts are taken per line from the id-list size, so no explode is needed.
     """
-    accepted = parse_lines(lines).where(F.col("reason").isNull())
-    n = F.size("question_ids")
+    n = F.when(F.col("reason").isNull(), F.size("question_ids"))
 
     def of(kind: str) -> F.Column:
         return F.coalesce(
             F.sum(F.when(F.col("kind") == F.lit(kind), n)), F.lit(0)
         ).cast("bigint")
 
+    # Rejected lines count nothing; a filter on them would parse lines twice.
     per_user = (
-        accepted.groupBy("user_id")
+        parse_lines(lines)
+        .groupBy("user_id")
         .agg(
             of("finish").alias("n_finish"),
             of("wrong").alias("n_wrong"),

@@ -22,7 +22,6 @@ from masterymap.functions import (
     int_text,
     long_text,
 )
-from masterymap.operators.joins import bounded_broadcast
 
 CELL = ("table_name", "row_key", "family", "qualifier")
 
@@ -193,6 +192,30 @@ def record_cells(
     )
 
 
+def current_cells(cells: DataFrame) -> DataFrame:
+    """The newest version of every cell, without cells whose newest value is null.
+
+    A null value marks a cell as deleted from that version on.
+    """
+    return latest_versions(cells, 1).where(F.col("value").isNotNull())
+
+
+def compact(cells: DataFrame, current: DataFrame, family: str = "base_info") -> DataFrame:
+    """The newest cells of a table; those of ``family`` only if ``current`` lists them.
+
+    ``current`` holds (row_key, qualifier). Compacting the result again changes
+    nothing.
+    """
+    key = ["row_key", "family", "qualifier"]
+    newest = latest_versions(cells, 1, key)
+    listed = current.select("row_key", "qualifier", F.lit(family).alias("family")).distinct()
+    return newest.where(F.col("family").eqNullSafe(F.lit(family))).join(
+        listed, key, "left_semi"
+    ).unionByName(newest.where(~F.col("family").eqNullSafe(F.lit(family)))).select(
+        *key, "value", "version"
+    )
+
+
 def upsert_records(
     cells: DataFrame,
     records: DataFrame,
@@ -211,19 +234,13 @@ def upsert_records(
     )
 
 
-def delete_rows(
-    cells: DataFrame, requests: DataFrame, max_broadcast_rows: int | None = None
-) -> DataFrame:
+def delete_rows(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Remove every cell of each requested (table, row key), any family."""
-    targets = bounded_broadcast(
-        requests.select("table_name", "row_key"), max_broadcast_rows
-    )
+    targets = requests.select("table_name", "row_key")
     return cells.join(targets, ["table_name", "row_key"], "left_anti")
 
 
-def delete_cells(
-    cells: DataFrame, requests: DataFrame, max_broadcast_rows: int | None = None
-) -> DataFrame:
+def delete_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Remove rows, families or single columns as each request specifies.
 
     A null family deletes the whole row (its qualifier is ignored); a
@@ -245,7 +262,6 @@ def delete_cells(
             )
         ).alias("columns"),
     )
-    folded = bounded_broadcast(folded, max_broadcast_rows)
     joined = cells.join(folded, ["table_name", "row_key"], "left")
     covered = (
         F.coalesce(F.col("whole_row"), F.lit(False))

@@ -22,6 +22,6 @@ def bounded_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     if max_rows is None:
         conf = dim.sparkSession.conf.get(_CONF_KEY, None)
         max_rows = int(conf) if conf else DEFAULT_BROADCAST_ROWS
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    if dim.count() <= max_rows:
         return F.broadcast(dim)
     return dim

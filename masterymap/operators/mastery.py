@@ -160,31 +160,29 @@ def mastery_summary(classified: DataFrame) -> DataFrame:
 
 
 def per_line_counts(scored_lines: DataFrame) -> DataFrame:
-    """Weak-point counts where each export contributes a single line's count.
+    """Learner-points where lines of an export are never summed.
 
-    Lines are never summed: per learner-point and export the count of the
-    most recent line (by export time, then line order) holding that point
-    is the one kept, as when later lines overwrite earlier ones.
+    Every finish line stands against every wrong line of a learner-point, and
+    the point is weak if any such pair is above the threshold. The rate rises
+    with the wrong count and falls with the finish count, so the greatest
+    wrong line and the least finish line decide for all pairs. Bookmarks count
+    by their latest line, the longest of several with that export time.
     ``scored_lines`` has one row per answer with kind, the key columns,
-    dumped_at and line_id, a number that tells lines apart (exact repeats
-    of a line are separate lines).
+    dumped_at and line_id, a number that only tells lines apart.
     """
-    per_line = scored_lines.groupBy("kind", *POINT_KEY, "dumped_at", "line_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    latest = per_line.groupBy("kind", *POINT_KEY).agg(
-        F.max_by("n", F.struct("dumped_at", "line_id")).alias("n")
+    per_line = scored_lines.groupBy("kind", *POINT_KEY, "line_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("dumped_at").alias("dumped_at")
     )
 
-    def of(kind: str) -> F.Column:
-        return F.coalesce(
-            F.max(F.when(F.col("kind") == F.lit(kind), F.col("n"))), F.lit(0)
-        ).cast("bigint")
+    def lines(kind: str, *columns: str) -> F.Column:
+        value = F.struct(*columns) if columns else F.col("n")
+        return F.when(F.col("kind") == F.lit(kind), value)
 
-    counts = latest.groupBy(*POINT_KEY).agg(
-        of("finish").alias("n_finish"),
-        of("wrong").alias("n_wrong"),
-        of("collect").alias("n_collect"),
+    latest = F.max(lines("collect", "dumped_at", "n"))
+    counts = per_line.groupBy(*POINT_KEY).agg(
+        F.coalesce(F.min(lines("finish")), F.lit(0)).cast("bigint").alias("n_finish"),
+        F.coalesce(F.max(lines("wrong")), F.lit(0)).cast("bigint").alias("n_wrong"),
+        F.coalesce(latest["n"], F.lit(0)).cast("bigint").alias("n_collect"),
     )
     return counts.where((F.col("n_finish") + F.col("n_wrong")) > 0).select(
         *POINT_KEY,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from masterymap.operators import cells, indexes
 from masterymap.plans import sql_parts as S
-from masterymap.plans import tables
+from masterymap.plans import jobs, tables
 
 # Version stamped on the cells a report encodes (milliseconds since epoch).
 REPORT_VERSION = 1800000000000
@@ -151,15 +151,8 @@ def question_index_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _question_index_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cells.index_cells(
-        indexes.question_index(tables.question_docs(spark, tables_dir)),
-        ["subject", "area", "point_id"],
-        "questions",
-        "question_info",
-        "questions",
-        REPORT_VERSION,
-        cells.POINT_QUESTION_TABLE,
-    )
+    index = indexes.question_index(tables.question_docs(spark, tables_dir))
+    return jobs.point_question_cells(index, REPORT_VERSION)
 
 
 QUESTION_INDEX_CELLS_SQL = (
@@ -178,15 +171,8 @@ def point_index_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _point_index_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cells.index_cells(
-        indexes.point_index(tables.question_docs(spark, tables_dir)),
-        ["subject", "area"],
-        "points",
-        "point_info",
-        "points",
-        REPORT_VERSION,
-        cells.SUBJECT_POINT_TABLE,
-    )
+    index = indexes.point_index(tables.question_docs(spark, tables_dir))
+    return jobs.subject_point_cells(index, REPORT_VERSION)
 
 
 POINT_INDEX_CELLS_SQL = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from masterymap.operators import cells, indexes
+from masterymap.operators import cells
 from masterymap.plans import jobs, tables
 from masterymap.plans.mastery_queries import WEAK_POINTS_SQL
 from masterymap.plans.index_queries import POINT_INDEX_SQL, QUESTION_INDEX_SQL
@@ -45,8 +45,10 @@ WEAK_POINTS_JOB_SQL = WEAK_POINTS_SQL
 def point_questions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the point-to-questions index into a new store and return the index."""
     docs_path = tables.table_path(tables_dir, "question_docs")
-    jobs.point_questions_job(spark, docs_path, new_work_path(spark, "store"), RUN_VERSION)
-    return indexes.question_index(tables.question_docs(spark, tables_dir))
+    return jobs.point_questions_job(
+        spark, docs_path, new_work_path(spark, "store"), RUN_VERSION,
+        results_path=new_work_path(spark, "index"),
+    )
 
 
 POINT_QUESTIONS_JOB_SQL = QUESTION_INDEX_SQL
@@ -55,8 +57,10 @@ POINT_QUESTIONS_JOB_SQL = QUESTION_INDEX_SQL
 def subject_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the subject-to-points index into a new store and return the index."""
     docs_path = tables.table_path(tables_dir, "question_docs")
-    jobs.subject_points_job(spark, docs_path, new_work_path(spark, "store"), RUN_VERSION)
-    return indexes.point_index(tables.question_docs(spark, tables_dir))
+    return jobs.subject_points_job(
+        spark, docs_path, new_work_path(spark, "store"), RUN_VERSION,
+        results_path=new_work_path(spark, "index"),
+    )
 
 
 SUBJECT_POINTS_JOB_SQL = POINT_INDEX_SQL

@@ -18,7 +18,7 @@ table with a clean snapshot and leaves the store's other tables alone.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +38,9 @@ def _store_mode(mode: str) -> str:
     return JOB_MODES[mode]
 
 
-def write_quarantine(lines: DataFrame, path: str) -> None:
-    """Append the rejected lines, with kind, export time and reason, to ``path``."""
-    activity.quarantine(lines).write.mode("append").parquet(path)
+def write_quarantine(lines: DataFrame, path: str, mode: str = "append") -> None:
+    """Write the rejected lines, with kind, export time and reason, to ``path``."""
+    activity.quarantine(lines).write.mode(mode).parquet(path)
 
 
 def compute_weak_points(
@@ -62,6 +62,7 @@ def weak_points_job(
     threshold: float = mastery.DEFAULT_THRESHOLD,
     export_format: str = "parquet",
     results_path: str | None = None,
+    quarantine_mode: str = "append",
 ) -> DataFrame:
     """Compute weak points and publish them as the ``grasp`` table.
 
@@ -74,57 +75,74 @@ def weak_points_job(
     lines = read_activity(
         spark, export_paths, export_format, spark.sparkContext.defaultParallelism
     )
-    write_quarantine(lines, quarantine_path)
+    write_quarantine(lines, quarantine_path, quarantine_mode)
     weak = compute_weak_points(questions, lines, threshold)
     if results_path:
         weak.write.mode("overwrite").parquet(results_path)
         weak = spark.read.schema(weak.schema).parquet(results_path)
-    write_cells(cells.rate_cells(weak, version), store_path, _store_mode(mode))
+    write_cells(
+        cells.rate_cells(weak, version), store_path, _store_mode(mode), cells.GRASP_TABLE,
+        [catalog_path, *export_paths.values()],
+    )
     return weak
 
 
-def point_question_cells(docs: DataFrame, version: int) -> DataFrame:
+def point_question_cells(index: DataFrame, version: int) -> DataFrame:
     """Cells of the point-to-questions index."""
     return cells.index_cells(
-        indexes.question_index(docs),
-        ["subject", "area", "point_id"],
-        "questions",
-        "question_info",
-        "questions",
-        version,
-        cells.POINT_QUESTION_TABLE,
+        index, ["subject", "area", "point_id"], "questions", "question_info", "questions",
+        version, cells.POINT_QUESTION_TABLE,
     )
 
 
-def subject_point_cells(docs: DataFrame, version: int) -> DataFrame:
+def subject_point_cells(index: DataFrame, version: int) -> DataFrame:
     """Cells of the subject-to-points index."""
     return cells.index_cells(
-        indexes.point_index(docs),
-        ["subject", "area"],
-        "points",
-        "point_info",
-        "points",
-        version,
-        cells.SUBJECT_POINT_TABLE,
+        index, ["subject", "area"], "points", "point_info", "points",
+        version, cells.SUBJECT_POINT_TABLE,
     )
 
 
+def _publish_index(
+    index: DataFrame, encode, table: str, docs_path: str, store_path: str, version: int,
+    mode: str, results_path: str | None,
+) -> DataFrame:
+    if results_path:
+        index.write.mode("overwrite").parquet(results_path)
+        index = index.sparkSession.read.schema(index.schema).parquet(results_path)
+    write_cells(encode(index, version), store_path, _store_mode(mode), table, [docs_path])
+    return index
+
+
 def point_questions_job(
     spark: SparkSession, docs_path: str, store_path: str, version: int,
-    mode: str = "overwrite",
-) -> None:
-    """Build the point-to-questions index and publish ``ztk_point_question``."""
-    docs = read_question_docs(spark, docs_path)
-    write_cells(point_question_cells(docs, version), store_path, _store_mode(mode))
+    mode: str = "overwrite", results_path: str | None = None,
+) -> DataFrame:
+    """Build the point-to-questions index and publish ``ztk_point_question``.
+
+    Returns the index; with ``results_path`` it is written there first, and
+    both the cells and later reads come from that table.
+    """
+    index = indexes.question_index(read_question_docs(spark, docs_path))
+    return _publish_index(
+        index, point_question_cells, cells.POINT_QUESTION_TABLE, docs_path, store_path,
+        version, mode, results_path,
+    )
 
 
 def subject_points_job(
     spark: SparkSession, docs_path: str, store_path: str, version: int,
-    mode: str = "overwrite",
-) -> None:
-    """Build the subject-to-points index and publish ``ztk_subject_point``."""
-    docs = read_question_docs(spark, docs_path)
-    write_cells(subject_point_cells(docs, version), store_path, _store_mode(mode))
+    mode: str = "overwrite", results_path: str | None = None,
+) -> DataFrame:
+    """Build the subject-to-points index and publish ``ztk_subject_point``.
+
+    Returns the index, as :func:`point_questions_job` does.
+    """
+    index = indexes.point_index(read_question_docs(spark, docs_path))
+    return _publish_index(
+        index, subject_point_cells, cells.SUBJECT_POINT_TABLE, docs_path, store_path,
+        version, mode, results_path,
+    )
 
 
 @dataclass
@@ -150,25 +168,33 @@ def nightly_refresh(
 
     The index tables are published first; if the weak-points job fails
     afterwards, the new indexes and the previous ``grasp`` table stay
-    readable. The report counts, per written table, the distinct row keys
-    and cells stamped with this run's version, and per export the lines
-    the quarantine received in this run.
+    readable. The report counts, for each of the three tables, the distinct
+    row keys and cells stamped with this run's version, and for each export
+    the rejected lines, zeros included. Running a version again replaces its
+    quarantine, so the numbers stay the same.
     """
     point_questions_job(spark, docs_path, store_path, version, mode)
     subject_points_job(spark, docs_path, store_path, version, mode)
     run_quarantine = f"{quarantine_path.rstrip('/')}/version={version}"
     weak_points_job(
         spark, catalog_path, export_paths, store_path, run_quarantine, version, mode,
-        export_format=export_format,
+        export_format=export_format, quarantine_mode="overwrite",
     )
-    written = read_cells(spark, store_path).where(F.col("version") == F.lit(version))
-    table_report = written.groupBy("table_name").agg(
-        F.count_distinct("row_key").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_cells"),
+    names = [cells.GRASP_TABLE, cells.POINT_QUESTION_TABLE, cells.SUBJECT_POINT_TABLE]
+    written = (
+        read_cells(spark, store_path)
+        .where((F.col("version") == F.lit(version)) & F.col("table_name").isin(names))
+        .groupBy("table_name")
+        .agg(F.count_distinct("row_key").alias("n_rows"), F.count(F.lit(1)).alias("n_cells"))
     )
     rejected = (
         spark.read.parquet(run_quarantine)
         .groupBy("kind")
         .agg(F.count(F.lit(1)).alias("n_rejected"))
     )
-    return RefreshReport(table_report, rejected)
+
+    def every(column: str, values: Iterable[str], found: DataFrame) -> DataFrame:
+        all_values = spark.createDataFrame([(v,) for v in values], f"{column} string")
+        return all_values.join(found, column, "left").na.fill(0)
+
+    return RefreshReport(every("table_name", names, written), every("kind", export_paths, rejected))

@@ -33,6 +33,12 @@ def _tag(df: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _with_file_time(lines: DataFrame) -> DataFrame:
+    """Text lines with the modification time of their file as export time."""
+    time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return lines.select("value", time.alias("dumped_at"))
+
+
 def read_activity(
     spark: SparkSession,
     paths_by_kind: Mapping[str, str],
@@ -54,12 +60,7 @@ def read_activity(
     parts = []
     for kind, path in paths_by_kind.items():
         if format == "text":
-            raw = spark.read.text(path).select(
-                "value",
-                F.col("_metadata.file_modification_time")
-                .cast("timestamp_ntz")
-                .alias("dumped_at"),
-            )
+            raw = _with_file_time(spark.read.text(path))
         else:
             raw = spark.read.format(format).schema(EXPORT_SCHEMA).load(path)
         parts.append(_tag(raw, kind))
@@ -75,11 +76,17 @@ def read_activity_stream(
     format: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The exports as one stream of raw lines; new files are picked up as they land."""
+    """The exports as one stream of raw lines; new files are picked up as they land.
+
+    Formats are those of :func:`read_activity`.
+    """
     parts = []
     for kind, path in paths_by_kind.items():
-        reader = spark.readStream.format(format).schema(EXPORT_SCHEMA)
+        reader = spark.readStream.format(format)
+        if format != "text":
+            reader = reader.schema(EXPORT_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        parts.append(_tag(reader.load(path), kind))
+        raw = reader.load(path)
+        parts.append(_tag(_with_file_time(raw) if format == "text" else raw, kind))
     return reduce(DataFrame.unionByName, parts)

@@ -10,7 +10,11 @@ touches only the files and row groups whose statistics overlap it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,34 +46,49 @@ def read_cells(spark: SparkSession, path: str, table: str | None = None) -> Data
     return df
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/")
-    for f in df.inputFiles():
-        plain = f.split(":", 1)[1] if f.startswith("file:") else f
-        plain = plain.lstrip("/")
-        if plain.startswith(target.lstrip("/") + "/") or f.startswith(target + "/"):
-            return True
-    return False
+def _location(path: str) -> str:
+    """A path or URI as a plain absolute path, to compare locations by."""
+    parts = urlsplit(path)
+    if parts.scheme:
+        path = unquote(parts.path)
+    return os.path.realpath(path)
+
+
+def _overlap(one: str, other: str) -> bool:
+    return os.path.commonpath([one, other]) in (one, other)
 
 
-def write_cells(cells: DataFrame, path: str, mode: str = "append") -> None:
+def write_cells(
+    cells: DataFrame,
+    path: str,
+    mode: str = "append",
+    table: str | None = None,
+    inputs: Iterable[str] | None = None,
+) -> None:
     """Write cells as a store laid out by row key.
 
     Modes: ``append`` adds cells and keeps every earlier one (a read at the
     newest version then sees new values over old ones); ``overwrite``
     replaces the whole store; ``replace_tables`` replaces only the tables
-    present in ``cells`` and leaves the other tables untouched. Writing
-    over a location that ``cells`` itself reads from is refused, since the
-    overwrite would delete its own input.
+    present in ``cells`` and leaves the other tables untouched. With ``table``
+    that table is emptied if there are no cells for it. Writing over a
+    location that ``cells`` reads from is refused, since the overwrite would
+    delete its own input; ``inputs`` names the locations read, which spares
+    listing their files.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}")
-    if mode != "append" and _reads_from(cells, path):
-        raise ValueError("refusing to overwrite a location the cells are read from")
+    if mode != "append":
+        target = _location(path)
+        read = inputs if inputs is not None else cells.inputFiles()
+        if any(_overlap(_location(p), target) for p in read):
+            raise ValueError("refusing to overwrite a location the cells are read from")
+    written = Observation()
     laid_out = (
         cells.select(*CELL_COLUMNS)
         .repartitionByRange("table_name", "row_key")
         .sortWithinPartitions("table_name", "row_key", "family", "qualifier", "version")
+        .observe(written, F.count(F.lit(1)).alias("cells"))
     )
     writer = laid_out.write.partitionBy("table_name")
     if mode == "replace_tables":
@@ -77,6 +96,10 @@ def write_cells(cells: DataFrame, path: str, mode: str = "append") -> None:
     else:
         writer = writer.mode(mode).option("partitionOverwriteMode", "static")
     writer.parquet(path)
+    if mode == "replace_tables" and table and not written.get["cells"]:
+        # A dynamic overwrite leaves tables alone that get no cells.
+        empty = cells.sparkSession.createDataFrame([], CELL_SCHEMA).drop("table_name")
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/table_name={table}")
 
 
 # Accuracy records to put into the store, one per (row key, version).

@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from masterymap.operators import activity, mastery
 from masterymap.operators.activity import POINT_KEY
 from masterymap.operators.catalog import question_points
-from masterymap.operators.cells import rate_cells
+from masterymap.operators.cells import GRASP_TABLE, rate_cells
 from masterymap.operators.joins import bounded_broadcast
 from masterymap.sources.activity import read_activity_stream
 from masterymap.sources.store import write_cells
-from masterymap.streaming.sink import batch_writer, read_current
+from masterymap.streaming.sink import batch_writer, prepare_results, read_current
 
 TOTALS_KEY = ("kind", "day")
 
@@ -51,6 +51,8 @@ def start_weak_points_stream(
     threshold: float = mastery.DEFAULT_THRESHOLD,
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
+    export_format: str = "parquet",
+    store_path: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the streams that keep weak points and the quarantine current.
 
@@ -60,11 +62,14 @@ def start_weak_points_stream(
     changed learner-points with their rate and weak flag. A point whose
     rate falls to the threshold or below is written with ``is_weak`` false,
     which removes it from :func:`current_weak_points`.
+
+    With ``store_path`` every batch also goes into the store's ``grasp`` table:
+    changed weak points as new cell versions, the others as deletions (see
+    :func:`point_changes`). The version is the batch number, so a replayed
+    batch writes the same cells again and changes nothing.
     """
     root = checkpoint_path.rstrip("/")
-    lines = read_activity_stream(
-        spark, export_paths, max_files_per_trigger=max_files_per_trigger
-    )
+    lines = read_activity_stream(spark, export_paths, export_format, max_files_per_trigger)
     parsed = activity.parse_lines(lines)
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "kind", "line", "dumped_at", "reason"
@@ -105,12 +110,27 @@ def start_weak_points_stream(
         ((F.col("n_finish") + F.col("n_wrong")) > 0)
         & F.coalesce(F.col("wrong_rate") > F.lit(float(threshold)), F.lit(False)),
     )
+    prepare_results(results_path, rated)
+    publish = None
+    if store_path:
+        write_cells(point_changes(spark.createDataFrame([], rated.schema), 0), store_path)
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            write_cells(point_changes(batch, batch_id), store_path)
+
     rates = _start(
-        rated, "weak_points_stream", f"{root}/rates", trigger, batch_writer(results_path)
+        rated, "weak_points_stream", f"{root}/rates", trigger, batch_writer(results_path, publish)
     )
     return [quarantine, rates]
 
 
+def point_changes(rated: DataFrame, version: int) -> DataFrame:
+    """Cells that put weak points and delete the others (a null value deletes)."""
+    cells = rate_cells(rated.where("is_weak"), version)
+    gone = rate_cells(rated.where("not is_weak"), version)
+    return cells.unionByName(gone.withColumn("value", F.lit(None).cast("string")))
+
+
 def current_weak_points(spark: SparkSession, results_path: str) -> DataFrame:
     """The weak points as of the last committed batch."""
     current = read_current(spark, results_path, POINT_KEY)
@@ -145,6 +165,7 @@ def start_export_totals_stream(
         .cast("bigint")
         .alias("n_answers"),
     )
+    prepare_results(results_path, totals)
     return _start(
         totals,
         "activity_totals_stream",
@@ -169,4 +190,4 @@ def publish_weak_points(
     they are, and a failed publish leaves the previous ``grasp`` readable.
     """
     current = current_weak_points(spark, results_path)
-    write_cells(rate_cells(current, version), store_path, "replace_tables")
+    write_cells(rate_cells(current, version), store_path, "replace_tables", GRASP_TABLE, [results_path])

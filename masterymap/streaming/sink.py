@@ -15,18 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to its own folder."""
+def batch_writer(
+    path: str, publish: Callable[[DataFrame, int], None] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch to its own folder.
+
+    ``publish`` then gets the written batch, read back from there.
+    """
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        folder = f"{root}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        if publish:
+            publish(batch.sparkSession.read.schema(batch.schema).parquet(folder), batch_id)
 
     return write
 
 
+def prepare_results(path: str, rows: DataFrame) -> None:
+    """Make the results readable before the first batch arrives."""
+    empty = rows.sparkSession.createDataFrame([], rows.schema)
+    empty.write.mode("ignore").parquet(f"{path.rstrip('/')}/batch_id=-1")
+
+
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest row of every key over all written batches."""
     rows = spark.read.parquet(path)

@@ -8,11 +8,14 @@ available input and returns the current result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from masterymap.operators import cells
 from masterymap.plans import sql_parts as S
 from masterymap.plans import tables
 from masterymap.plans.mastery_queries import WEAK_POINTS_SQL
 from masterymap.session import new_work_path
+from masterymap.sources.store import read_cells
 from masterymap.streaming import activity_streams
 
 
@@ -22,9 +25,9 @@ def _stream_paths(tables_dir: str) -> dict[str, str]:
     return {k: f"{p}*" for k, p in tables.export_paths(tables_dir).items()}
 
 
-def weak_points_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weak points kept current by a stream over the exports, after draining them."""
-    results = new_work_path(spark, "weak-points-stream")
+def _drained(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Results folder and store of the weak-points stream after all input."""
+    results, store = new_work_path(spark, "weak-points-stream"), new_work_path(spark, "store")
     queries = activity_streams.start_weak_points_stream(
         spark,
         tables.questions(spark, tables_dir),
@@ -32,12 +35,32 @@ def weak_points_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         results,
         new_work_path(spark, "quarantine-stream"),
         new_work_path(spark, "checkpoint"),
+        store_path=store,
     )
     for q in queries:
         q.awaitTermination()
-    return activity_streams.current_weak_points(spark, results)
+    return results, store
+
+
+def weak_points_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weak points kept current by a stream over the exports, after draining them."""
+    return activity_streams.current_weak_points(spark, _drained(spark, tables_dir)[0])
+
 
+def weak_points_stream_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grasp table that the stream keeps, read at its newest, after draining the exports."""
+    grasp = read_cells(spark, _drained(spark, tables_dir)[1], cells.GRASP_TABLE)
+    return cells.current_cells(grasp).select(
+        "row_key", "family", "qualifier", F.col("value").cast("double").alias("wrong_rate")
+    )
 
+
+WEAK_POINTS_STREAM_CELLS_SQL = (
+    S.with_ctes(S.WEAK_CTE)
+    + """ SELECT CAST(user_id AS VARCHAR) AS row_key, 'base_info' AS family,
+       concat_ws(':', subject, year, area, point_id) AS qualifier, wrong_rate
+    FROM weak"""
+)
 WEAK_POINTS_STREAM_SQL = WEAK_POINTS_SQL
 
 

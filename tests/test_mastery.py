@@ -94,7 +94,7 @@ def test_sorted_profiles_order(spark, questions):
 
 
 def test_per_line_counts_against_brute_force(spark, questions):
-    # Per export, the latest line holding a point gives its count.
+    # All pairs: finish 4 with wrong 2 or 1, one bookmark; the best is 2 of 7.
     rows = [
         ("wrong", "7_a_1,1", datetime.datetime(2026, 3, 1)),
         ("wrong", "7_b_2", datetime.datetime(2026, 3, 2)),
@@ -109,5 +109,5 @@ def test_per_line_counts_against_brute_force(spark, questions):
     )
     scored = activity.scored_answers(answers, questions)
     (r,) = mastery.per_line_counts(scored).collect()
-    assert (r["n_finish"], r["n_wrong"], r["n_collect"]) == (4, 1, 1)
-    assert r["wrong_rate"] == pytest.approx(1 / 6)
+    assert (r["n_finish"], r["n_wrong"], r["n_collect"]) == (4, 2, 1)
+    assert r["wrong_rate"] == pytest.approx(2 / 7)
