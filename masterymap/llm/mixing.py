@@ -164,11 +164,14 @@ def taken_words(mix: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, columns unchanged."""
-    wanted = mix.where("copies > 0").select(F.col("row_key").alias("_key"), F.col("copies").alias("_copies"))
+    wanted = mix.where("copies > 0").select(F.col("row_key").alias("key"), "copies")
+    # The whole row travels as one column, so no name of its own can clash.
+    rows = docs.select(
+        F.struct(*(docs[c] for c in docs.columns)).alias("row"), row_key(docs).alias("key")
+    )
     return (
-        docs.withColumn("_key", row_key(docs))
-        .join(wanted, "_key")
-        .dropDuplicates(["_key"])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-        .select(*(F.col(f"`{c}`") for c in docs.columns))
+        rows.join(wanted, "key")
+        .dropDuplicates(["key"])
+        .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        .select("row.*")
     )

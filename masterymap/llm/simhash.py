@@ -216,13 +216,11 @@ def without_near_duplicates(
     Rows are told apart by id and text, so repeated ids with different texts
     stay apart and repeated rows fall together.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(docs["doc_id"], docs["text"]))
+    key = F.xxhash64(docs["doc_id"], docs["text"])
     groups = near_duplicates(
-        keyed.select(F.col("_key").alias("doc_id"), docs["text"].alias("text")), shingle, max_bits, crowd
-    )
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    return (
-        keyed.join(kept, "_key", "left_semi")
-        .dropDuplicates(["_key"])
-        .select(*(F.col(f"`{c}`") for c in docs.columns))
+        docs.select(key.alias("doc_id"), docs["text"]), shingle, max_bits, crowd
     )
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    # The whole row travels as one column, so no name of its own can clash.
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), key.alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
