@@ -3,6 +3,7 @@
 import datetime
 
 from masterymap.operators import activity, mastery
+from masterymap.operators.cells import current_cells
 from masterymap.sources.store import read_cells
 from masterymap.streaming import activity_streams
 
@@ -81,3 +82,26 @@ def test_restart_resumes_without_loss_or_double_count(spark, tmp_path):
     assert totals[("finish", "2026-03-05")]["n_lines"] == 4
     assert totals[("finish", "2026-03-05")]["n_rejected"] == 1
     assert totals[("wrong", "2026-02-20")]["n_answers"] == 1
+
+
+def test_text_exports_keep_grasp_current(spark, tmp_path):
+    questions = spark.createDataFrame([(1, [1, 10, 100], 1, 2018, 5)], CATALOG)
+    paths = {k: str(tmp_path / k) for k in ("finish", "wrong", "collect")}
+    for path in paths.values():
+        (tmp_path / path).mkdir()
+    where = [str(tmp_path / n) for n in ("res", "q", "cp")]
+    store = str(tmp_path / "store")
+
+    def current():
+        for q in activity_streams.start_weak_points_stream(
+            spark, questions, paths, *where, export_format="text", store_path=store
+        ):
+            q.awaitTermination()
+        return {r.row_key: r.value for r in current_cells(read_cells(spark, store, "grasp")).collect()}
+
+    assert current() == {}  # no answers yet
+    # Made-up export lines.
+    (tmp_path / "wrong" / "1.txt").write_text("7_a_1,1\n8_a_1\n")
+    assert current() == {"7": "1.0", "8": "1.0"}
+    (tmp_path / "finish" / "1.txt").write_text("7_b_1,1,1,1,1,1\n")
+    assert current() == {"8": "1.0"}
