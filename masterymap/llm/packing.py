@@ -9,7 +9,6 @@ so that later pieces find one that they fill.
 
 from __future__ import annotations
 
-import base64
 import json
 from collections.abc import Callable, Iterator
 from zlib import crc32
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from masterymap.llm.tables import stored
-from masterymap.llm.tokens import PRE_TOKEN, Merges, WordValues, _byte_letters, special_ids
+from masterymap.llm.tokens import PRE_TOKEN, WordValues, _byte_letters, special_ids
 
 END = np.uint32(0).tobytes()  # the id that ends every document
 PIECES_AT_ONCE = 100_000  # pieces packed together
