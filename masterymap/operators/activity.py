@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from masterymap.functions import int_text
 from masterymap.operators.catalog import question_points
-from masterymap.operators.joins import bounded_broadcast
+from masterymap.operators.joins import bounded_broadcast, bounded_lookup
 from masterymap.sources.activity import KINDS
 
 POINT_KEY = ("user_id", "subject", "year", "area", "point_id")
@@ -154,7 +154,7 @@ def attach_points(
     The lookup is a dimension (one row per question) and is broadcast when
     its measured size allows, so the answers are never shuffled for it.
     """
-    lookup = bounded_broadcast(question_points(questions), max_broadcast_rows)
+    lookup = bounded_lookup(question_points(questions), "question_id", max_broadcast_rows)
     return answers.join(lookup, "question_id", "left").select(
         "kind", "user_id", "question_id", "subject", "year", "area", "point_id"
     )
@@ -164,7 +164,7 @@ def scored_answers(
     answers: DataFrame, questions: DataFrame, max_broadcast_rows: int | None = None
 ) -> DataFrame:
     """Answers on scorable questions with their point fields (inner lookup)."""
-    lookup = bounded_broadcast(question_points(questions), max_broadcast_rows)
+    lookup = bounded_lookup(question_points(questions), "question_id", max_broadcast_rows)
     return answers.join(lookup, "question_id", "inner")
 
 
@@ -203,7 +203,7 @@ def activity_totals(
     rows = parse_lines(lines).select(
         "kind", "user_id", "reason", F.posexplode_outer(answer_ids).alias("at", "question_id")
     )
-    lookup = bounded_broadcast(question_points(questions), max_broadcast_rows)
+    lookup = bounded_lookup(question_points(questions), "question_id", max_broadcast_rows)
     first = F.coalesce(F.col("at"), F.lit(0)) == 0
     points = rows.join(lookup, "question_id", "left").groupBy("kind", *POINT_KEY).agg(
         F.count_if(first).alias("lines"),

@@ -25,3 +25,16 @@ def bounded_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     if dim.count() <= max_rows:
         return F.broadcast(dim)
     return dim
+
+
+def bounded_lookup(dim: DataFrame, key: str, max_rows: int | None = None) -> DataFrame:
+    """``dim`` with one row for each ``key``, broadcast as :func:`bounded_broadcast` does.
+
+    Of rows that share a key the smallest counts, so a repeated key never
+    multiplies the rows that look it up. Keys are only grouped where some repeat.
+    """
+    rows, keys = dim.agg(F.count(key), F.count_distinct(key)).first()
+    if keys < rows:
+        rest = F.struct(*(c for c in dim.columns if c != key))
+        dim = dim.groupBy(key).agg(F.min(rest).alias("least")).select(key, "least.*")
+    return bounded_broadcast(dim, max_rows)

@@ -19,7 +19,7 @@ from masterymap.operators import activity, mastery
 from masterymap.operators.activity import POINT_KEY
 from masterymap.operators.catalog import question_points
 from masterymap.operators.cells import GRASP_TABLE, rate_cells
-from masterymap.operators.joins import bounded_broadcast
+from masterymap.operators.joins import bounded_lookup
 from masterymap.sources.activity import read_activity_stream
 from masterymap.sources.store import write_cells
 from masterymap.streaming.sink import batch_writer, prepare_results, read_current
@@ -87,7 +87,7 @@ def start_weak_points_stream(
     ).start()
 
     answers = activity.explode_ids(parsed, ("kind", "user_id"))
-    lookup = bounded_broadcast(question_points(questions))
+    lookup = bounded_lookup(question_points(questions), "question_id")
     counts = (
         answers.join(lookup, "question_id", "inner")
         .groupBy(*POINT_KEY)
