@@ -48,17 +48,20 @@ def token_ids(definition: dict) -> WordValues:
         size[i] = len(token)
 
     def measure(stretches: list[str]) -> list[bytes]:
+        return [np.array(encoding.encode_ordinary(s), "<u4").tobytes() for s in stretches]
+
+    def measure_words(stretches: list[str]) -> list[bytes]:
         if not stretches:
             return []
-        if stretches[0][:1] != " ":  # starts of texts don't join up
-            return [np.array(encoding.encode_ordinary(s), "<u4").tobytes() for s in stretches]
         ids = np.array(encoding.encode_ordinary("".join(stretches)), "<u4")
         ends = np.cumsum([len(s.encode("utf-8", "replace")) for s in stretches])
         cuts = 4 * (np.searchsorted(np.cumsum(size[ids]), ends) + 1)
         data = ids.tobytes()
         return [data[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
 
-    return WordValues(measure, {t: np.uint32(i).tobytes() for t, i in special.items()})
+    return WordValues(
+        measure, {t: np.uint32(i).tobytes() for t, i in special.items()}, measure_words
+    )
 
 
 def cut_pieces(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:

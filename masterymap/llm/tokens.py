@@ -124,13 +124,21 @@ class WordValues:
     A space before anything but white space always starts a pre-token, so the
     stretches between such spaces can be measured on their own. ``measure``
     takes stretches and gives their values; ``special`` holds the values of
-    special strings.
+    special strings. ``measure_words`` may stand in for ``measure`` where every
+    stretch starts with such a space, so that they can be joined; the starts of
+    texts can begin with any white space and always go through ``measure``.
     """
 
     _SPLIT = re.compile(r" (?=\S)")
 
-    def __init__(self, measure: Callable[[list[str]], list], special: dict[str, object]):
+    def __init__(
+        self,
+        measure: Callable[[list[str]], list],
+        special: dict[str, object],
+        measure_words: Callable[[list[str]], list] | None = None,
+    ):
         self.measure = measure
+        self.measure_words = measure_words or measure
         self.special = special
         names = sorted(special, key=len, reverse=True)
         self.pattern = re.compile(f"({'|'.join(map(re.escape, names))})")
@@ -146,7 +154,7 @@ class WordValues:
                 [(first, list(map(self.places.__getitem__, rest))) for first, *rest in self._cut(t)]
                 for t in texts[at : at + 256]
             ]
-            self.values += self.measure(self.places.take_new())
+            self.values += self.measure_words(self.places.take_new())
             # A text starts without a space, and so does what follows a special string.
             heads = iter(self.measure([first for parts in cut for first, _ in parts]))
             for parts in cut:

@@ -112,6 +112,14 @@ def test_packed_pieces_hold_every_id(docs, none, tokenizer):
     assert packing.pack_documents(none, tokenizer).count() == 0
 
 
+@pytest.mark.parametrize("first", [" ", "  indented", " \n<|endoftext|> x"])
+def test_ids_of_texts_after_one_that_starts_with_white_space(tokenizer, first):
+    texts = [first, "The", " ", "end", "", " of it"]
+    found = packing.token_ids(json.loads(tokenizer)).of(texts)
+    plain = Tokenizer.from_str(tokenizer)
+    assert [np.frombuffer(b"".join(v), "<u4").tolist() for v in found] == [plain.encode(t).ids for t in texts]
+
+
 def test_targets_share_what_capped_sources_leave():
     targets = mixing.source_targets({"a": 100, "b": 10, None: 40, "c": 0})
     assert targets["b"] == 30 and targets["c"] == 0
