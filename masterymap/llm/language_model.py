@@ -1,47 +1,44 @@
 """Text scores from a hierarchical Pitman-Yor language model.
 
-Every class of preceding words is a restaurant, every word a dish. A customer
-is one occurrence of a word after a word of that class; who opens a new table
-orders from the parent, a restaurant that all classes share, so that rare
-words are known wherever they were seen. Seatings are sampled by Gibbs sweeps,
-and predictions are averaged over the samples.
+Every preceding word is a restaurant, every word a dish. A customer is one
+occurrence of a word after that preceding word; who opens a new table orders
+from the parent, a restaurant that all share, so that rare words are known
+wherever they were seen. Seatings are sampled by Gibbs sweeps, and predictions
+are averaged over the samples.
 
 Training texts are counted in chunks. The counts of a word from all chunks
 meet in one bucket, where its tables in all restaurants are sampled together,
-and each chunk gets back what it needs to score its own texts. Only totals per
-class of preceding words, a fixed number, pass through the driver.
+and each chunk gets back what it needs to score its own texts. A restaurant's
+tables are spread over the buckets, so they are summed in Spark tables: once
+before sampling, with one table for each dish, and once after it.
 """
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masterymap.llm.tables import packed_numbers, stored, unpacked_numbers
 
-CLASSES = 256  # restaurants: classes of preceding words, by hash
-CHUNK_BYTES = 4 << 20  # text counted together
-BUCKET_TOKENS = 2_000_000  # tokens whose words are sampled together
-DISCOUNT, STRENGTH = 0.8, 200.0  # of a class of preceding words
+CHUNK_BYTES = 12 << 20  # text counted together
+BUCKET_TOKENS = 4_000_000  # tokens whose words are sampled together
+DISCOUNT, STRENGTH = 0.8, 2.0  # of a preceding word
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 10.0  # of the restaurant they share
 SWEEPS, BURN_IN = 6, 3
 EXACT = 64  # customers of a dish whose tables are drawn from the exact conditional
 END = np.uint64(xxhash.xxh64_intdigest(b" "))  # ends every text; no word holds a space
 
 
-def count_chunk(texts: list[str | None], train: np.ndarray) -> dict[str, np.ndarray]:
-    """The tokens of some texts and how often each follows each class in training.
-
-    ``words`` ascend; an entry is a word after a class, entries ascend by both,
-    and ``per_word`` says how many each word has. ``tokens`` gives the entry of
-    every token and ``ends`` where each text's tokens end.
-    """
+def read_chunk(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, ascending, each token's place there, and where texts end."""
     found: dict[bytes, int] = {}
     hashes, ends = [], []
     total = 0
@@ -53,18 +50,21 @@ def count_chunk(texts: list[str | None], train: np.ndarray) -> dict[str, np.ndar
         total += len(words) + 1
         ends.append(total)
     token = np.concatenate(hashes).astype(np.uint64)
-    before = np.concatenate([[END], token[:-1]]).astype(np.uint64) % np.uint64(CLASSES)
-    words, place = np.unique(token, return_inverse=True)
-    entries, tokens = np.unique(place * CLASSES + before.astype(np.int64), return_inverse=True)
-    learned = np.repeat(train, np.diff([0, *ends]))
-    return {
-        "words": words,
-        "per_word": np.bincount(entries // CLASSES, minlength=len(words)).astype(np.uint16),
-        "classes": (entries % CLASSES).astype(np.uint8),
-        "counts": np.bincount(tokens, learned, minlength=len(entries)).astype(np.uint32),
-        "tokens": tokens.astype(np.uint32),
-        "ends": np.array(ends, np.int64),
-    }
+    words, places = np.unique(token, return_inverse=True)
+    return words, places, np.array(ends, np.int64)
+
+
+def word_pairs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries of a chunk, a word after another each, ascending by both.
+
+    Returns how many entries each word has, the place of each entry's
+    preceding word, and the entry of every token.
+    """
+    places = places.astype(np.int64)
+    n = int(places.max()) + 1
+    before = np.concatenate([places[-1:], places[:-1]])  # the last token is an end
+    entries, tokens = np.unique(places * n + before, return_inverse=True)
+    return np.bincount(entries // n, minlength=n), entries % n, tokens
 
 
 def _ways(discount: float) -> np.ndarray:
@@ -105,14 +105,13 @@ def seat(customers: np.ndarray, mass: np.ndarray, ways: np.ndarray, rng: np.rand
 
 
 def sample_tables(
-    dish: np.ndarray, place: np.ndarray, customers: np.ndarray, scale: float, seed: int
+    dish: np.ndarray, customers: np.ndarray, opened: np.ndarray, all_sent: float, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Mean tables of every entry and mean customers each dish sends to the parent.
 
-    An entry is a dish in a restaurant (``place``). The dishes are an even
-    sample, ``scale`` times as many exist, so totals of the restaurants are
-    theirs times ``scale``. In the parent every dish has one table, since a
-    new table there is a word never seen before.
+    An entry is a dish in a restaurant, ``opened`` the tables of that whole
+    restaurant and ``all_sent`` those of all restaurants. In the parent every
+    dish has one table, since a new table there is a word never seen before.
     """
     rng, ways = np.random.default_rng(seed), _ways(DISCOUNT)
     tables = np.minimum(customers, 1)
@@ -120,11 +119,10 @@ def sample_tables(
     mean, mean_sent = np.zeros(len(dish)), np.zeros(dishes)
     for sweep in range(SWEEPS):
         sent = np.bincount(dish, tables, minlength=dishes)
-        opened = np.bincount(place, tables, minlength=CLASSES) * scale
         # Without the tables of the entry itself, as they are drawn anew.
         known = np.maximum(sent[dish] - tables, 1) - ROOT_DISCOUNT
-        parent = known / (ROOT_STRENGTH + sent.sum() * scale)
-        tables = seat(customers, (STRENGTH + DISCOUNT * opened[place]) * parent, ways, rng)
+        parent = known / (ROOT_STRENGTH + all_sent)
+        tables = seat(customers, (STRENGTH + DISCOUNT * opened) * parent, ways, rng)
         if sweep >= BURN_IN:
             mean += tables / (SWEEPS - BURN_IN)
             mean_sent += np.bincount(dish, tables, minlength=dishes) / (SWEEPS - BURN_IN)
@@ -132,23 +130,19 @@ def sample_tables(
 
 
 def word_probability(
-    seats: np.ndarray, sent: np.ndarray, place: np.ndarray, totals: dict[str, np.ndarray | float]
+    seats: np.ndarray, sent: np.ndarray, customers: np.ndarray, tables: np.ndarray, totals: dict[str, float]
 ) -> np.ndarray:
-    """Probability of words after classes; all words never seen count as one.
+    """Probability of words after others; all words never seen count as one.
 
     ``seats`` are an entry's customers less the discount of its tables,
-    ``sent`` the customers that the word has in the parent restaurant.
+    ``sent`` the customers that the word has in the parent restaurant,
+    ``customers`` and ``tables`` those of the preceding word's restaurant.
     """
     parent = np.where(sent > 0, sent - ROOT_DISCOUNT, ROOT_STRENGTH + ROOT_DISCOUNT * totals["types"])
     parent = parent / (ROOT_STRENGTH + totals["sent"])
-    customers, tables = totals["customers"][place], totals["tables"][place]
     return (seats + (STRENGTH + DISCOUNT * tables) * parent) / (STRENGTH + customers)
 
 
-WORD_PARTS = {"words": np.uint64, "per_word": np.uint16}
-ENTRY_PARTS = {"classes": np.uint8, "counts": np.uint32}
-
-
 def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
     """Counted chunks, one row each, arrays as bytes."""
 
@@ -158,96 +152,169 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
             size = batch["text"].map(lambda t: len(t or "")).cumsum()
             for _, part in batch.groupby(size // CHUNK_BYTES):
                 learned = part["learned"].to_numpy(bool)
-                found = count_chunk(part["text"].to_list(), learned)
-                row = {k: v.tobytes() for k, v in found.items() if k != "ends"}
-                row |= {"tokens": packed_numbers(found["tokens"])}
-                row |= {"chunk": task << 32 | number, "n_tokens": len(found["tokens"])}
+                words, places, ends = read_chunk(part["text"].to_list())
+                row = {"words": words.tobytes(), "places": packed_numbers(places)}
+                row |= {"chunk": task << 32 | number, "n_tokens": len(places)}
                 row |= {"doc_ids": part["doc_id"].astype(object).where(part["doc_id"].notna(), None).to_list()}
-                yield pd.DataFrame([row | {"learned": learned.tolist(), "ends": found["ends"].tolist()}])
+                yield pd.DataFrame([row | {"learned": learned.tolist(), "ends": ends.tolist()}])
                 number += 1
 
-    parts = ", ".join(f"{name} binary" for name in (*WORD_PARTS, *ENTRY_PARTS, "tokens"))
     return docs.select("doc_id", "text", learn.alias("learned")).mapInPandas(
         count,
-        f"chunk long, n_tokens long, doc_ids array<long>, learned array<boolean>, ends array<long>, {parts}",
+        "chunk long, n_tokens long, doc_ids array<long>, learned array<boolean>, ends array<long>,"
+        " words binary, places binary",
     )
 
 
+def _starts(words: np.ndarray, bits: int) -> np.ndarray:
+    """Where each of 2**bits buckets, the top bits of the hash, starts in ascending words; and their end."""
+    firsts = np.array([b << (64 - bits) for b in range(1, 1 << bits)], np.uint64)
+    return np.array([0, *np.searchsorted(words, firsts), len(words)])
+
+
 def _dealt(chunks: DataFrame, bits: int) -> DataFrame:
-    """The words of every chunk, dealt to 2**bits buckets by the top bits of their hash."""
+    """The words of every chunk with their entries, dealt to 2**bits buckets.
+
+    ``rooms`` are the preceding words of a row, ``room`` the place of each entry's there.
+    """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        starts = np.array([b << (64 - bits) for b in range(1, 1 << bits)], np.uint64)
         for batch in batches:
             for row in batch.itertuples(index=False):
-                words, per_word = (np.frombuffer(getattr(row, k), t) for k, t in WORD_PARTS.items())
-                entries = [np.frombuffer(getattr(row, k), t) for k, t in ENTRY_PARTS.items()]
-                at = np.array([0, *np.searchsorted(words, starts), len(words)])
+                words = np.frombuffer(row.words, np.uint64)
+                per_word, before, tokens = word_pairs(unpacked_numbers(row.places))
+                learned = np.repeat(row.learned, np.diff([0, *row.ends]))
+                counts = np.bincount(tokens, learned, minlength=len(before))
+                at = _starts(words, bits)
                 entry_at = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])[at]
-                yield pd.DataFrame(
-                    [
-                        (b, row.chunk, *(x[i:j].tobytes() for x in (words, per_word)), *(x[k:m].tobytes() for x in entries))
-                        for b, (i, j, k, m) in enumerate(zip(at, at[1:], entry_at, entry_at[1:]))
-                        if j > i
-                    ],
-                    columns=["bucket", "chunk", *WORD_PARTS, *ENTRY_PARTS],
-                )
-
-    parts = ", ".join(f"{name} binary" for name in (*WORD_PARTS, *ENTRY_PARTS))
-    return chunks.select("chunk", *WORD_PARTS, *ENTRY_PARTS).mapInPandas(
-        deal, f"bucket long, chunk long, {parts}"
+                for b, (i, j, k, m) in enumerate(zip(at, at[1:], entry_at, entry_at[1:])):
+                    if j > i:
+                        rooms, room = np.unique(before[k:m], return_inverse=True)
+                        packed = map(packed_numbers, (per_word[i:j], room, counts[k:m]))
+                        cells = (b, row.chunk, words[i:j].tobytes(), words[rooms].tobytes(), *packed)
+                        yield pd.DataFrame([cells], columns=["bucket", "chunk", "words", "rooms", "per_word", "room", "counts"])
+
+    return chunks.select("chunk", "learned", "ends", "words", "places").mapInPandas(
+        deal,
+        "bucket long, chunk long, words binary, rooms binary, per_word binary, room binary, counts binary",
     )
 
 
-def _seated(dealt: DataFrame, bits: int) -> DataFrame:
+class _Bucket:
+    """The entries of a bucket's words, summed over the chunks."""
+
+    def __init__(self, part: pd.DataFrame):
+        self.part = part = part.sort_values("chunk")
+        self.words, self.dish_of = np.unique(np.frombuffer(b"".join(part["words"]), np.uint64), return_inverse=True)
+        self.rooms, room_of = np.unique(np.frombuffer(b"".join(part["rooms"]), np.uint64), return_inverse=True)
+        self.per_word, counts = (np.concatenate([*map(unpacked_numbers, part[k])]) for k in ("per_word", "counts"))
+        first = np.cumsum([0, *part["rooms"].map(len)]) // 8
+        room = np.concatenate([room_of[a + unpacked_numbers(x)] for a, x in zip(first, part["room"])])
+        entry = np.repeat(self.dish_of, self.per_word) * len(self.rooms) + room
+        entries, self.entry_of = np.unique(entry, return_inverse=True)
+        self.customers = np.bincount(self.entry_of, counts, minlength=len(entries)).astype(np.int64)
+        self.dish, self.room = entries // len(self.rooms), entries % len(self.rooms)
+
+    def by_room(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.room, values, minlength=len(self.rooms))
+
+
+def _followers(dealt: DataFrame) -> DataFrame:
+    """How many words of each bucket follow each room; ``shared`` if one does so repeatedly."""
+
+    def count(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        b = _Bucket(part)
+        found = {"room": b.rooms.view(np.int64), "tables": b.by_room(b.customers > 0), "shared": b.by_room(b.customers > 1) > 0}
+        return pd.DataFrame(found).query("tables > 0").assign(bucket=key[0])
+
+    return dealt.groupBy("bucket").applyInPandas(count, "room long, tables double, shared boolean, bucket long")
+
+
+def _seated(dealt: DataFrame, opened: DataFrame, all_sent: float) -> DataFrame:
     """What each chunk needs to know of its words, and a row of totals per bucket."""
 
-    def seat_bucket(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("chunk")
-
-        def whole(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(part[name]), kind)
-
-        words, dish_of = np.unique(whole("words", np.uint64), return_inverse=True)
-        per_word = whole("per_word", np.uint16)
-        entry = np.repeat(dish_of, per_word) * CLASSES + whole("classes", np.uint8)
-        entries, entry_of = np.unique(entry, return_inverse=True)
-        customers = np.bincount(entry_of, whole("counts", np.uint32), minlength=len(entries)).astype(np.int64)
-        dish, place = entries // CLASSES, entries % CLASSES
-        tables, sent = sample_tables(dish, place, customers, float(1 << bits), seed=int(key[0]))
-        seen = np.bincount(dish, customers, minlength=len(words)).astype(np.int64)
-        seats = (customers - DISCOUNT * tables).astype(np.float32)
-
-        sizes = part["words"].map(len).to_numpy() // 8
-        at = np.concatenate([[0], np.cumsum(sizes)])
-        entry_at = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])[at]
+    def seat_bucket(key: tuple, part: pd.DataFrame, opened: pd.DataFrame) -> pd.DataFrame:
+        b = _Bucket(part)
+        # Only entries with several customers can have several tables.
+        whole = np.ones(len(b.rooms))
+        whole[np.searchsorted(b.rooms, opened["room"].to_numpy(np.int64).view(np.uint64))] = opened["tables"]
+        tables, sent = sample_tables(b.dish, b.customers, whole[b.room], all_sent, seed=int(key[0]))
+        seen = np.bincount(b.dish, b.customers, minlength=len(b.words)).astype(np.int64)
+        seats = (b.customers - DISCOUNT * tables).astype(np.float32)
+
+        at = np.cumsum([0, *b.part["words"].map(len)]) // 8
+        entry_at = np.concatenate([[0], np.cumsum(b.per_word, dtype=np.int64)])[at]
         rows = [
             {
                 "chunk": chunk,
-                "seats": seats[entry_of[k:m]].tobytes(),
-                "sent": sent[dish_of[i:j]].astype(np.float32).tobytes(),
-                "seen": seen[dish_of[i:j]].tobytes(),
+                "seats": packed_numbers(seats[b.entry_of[k:m]].view(np.uint32)),
+                "sent": sent[b.dish_of[i:j]].astype(np.float32).tobytes(),
+                "seen": seen[b.dish_of[i:j]].tobytes(),
             }
-            for chunk, i, j, k, m in zip(part["chunk"], at, at[1:], entry_at, entry_at[1:])
+            for chunk, i, j, k, m in zip(b.part["chunk"], at, at[1:], entry_at, entry_at[1:])
         ]
+        of_rooms = b.by_room(tables)
         rows.append(
             {
-                "customers": np.bincount(place, customers, minlength=CLASSES).tolist(),
-                "tables": np.bincount(place, tables, minlength=CLASSES).tolist(),
+                "rooms": b.rooms.view(np.int64)[of_rooms > 0],
+                "tables": of_rooms[of_rooms > 0],
                 "types": int((seen > 0).sum()),
+                "trained": int(seen.sum()),
+                "all_sent": float(sent.sum()),
             }
         )
-        columns = ["chunk", "seats", "sent", "seen", "customers", "tables", "types"]
+        columns = ["chunk", "seats", "sent", "seen", "rooms", "tables", "types", "trained", "all_sent"]
         frame = pd.DataFrame(rows, columns=columns, dtype=object)
         return frame.where(frame.notna(), None).assign(bucket=key[0])
 
-    return dealt.groupBy("bucket").applyInPandas(
+    return dealt.groupBy("bucket").cogroup(opened.groupBy("bucket")).applyInPandas(
         seat_bucket,
-        "chunk long, seats binary, sent binary, seen binary, customers array<double>,"
-        " tables array<double>, types long, bucket long",
+        "chunk long, seats binary, sent binary, seen binary, rooms array<long>, tables array<double>,"
+        " types long, trained long, all_sent double, bucket long",
+    )
+
+
+def _tables_of_words(chunks: DataFrame, restaurants: DataFrame, bits: int) -> DataFrame:
+    """The tables in the restaurant of every word of every chunk."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for chunk, data in zip(batch["chunk"], batch["words"]):
+                at = 8 * _starts(np.frombuffer(data, np.uint64), bits)
+                rows = [(b, chunk, data[i:j]) for b, (i, j) in enumerate(zip(at, at[1:])) if j > i]
+                yield pd.DataFrame(rows, columns=["bucket", "chunk", "words"])
+
+    def answer(key: tuple, asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        rooms = known["room"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(rooms)
+        rooms = np.append(rooms[order], END)
+        tables = np.append(known["tables"].to_numpy(float)[order], 0).astype(np.float32)
+
+        def of(data: bytes) -> bytes:
+            words = np.frombuffer(data, np.uint64)
+            at = np.searchsorted(rooms[:-1], words)
+            return np.where(rooms[at] == words, tables[at], 0).astype(np.float32).tobytes()
+
+        return pd.DataFrame({"chunk": asked["chunk"], "bucket": key[0], "opened": asked["words"].map(of)})
+
+    asked = chunks.select("chunk", "words").mapInPandas(ask, "bucket long, chunk long, words binary")
+    known = restaurants.withColumn("bucket", F.shiftrightunsigned("room", 64 - bits))
+    return asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInPandas(
+        answer, "chunk long, bucket long, opened binary"
     )
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished work.
+
+    It does so when its JVM has collected their plans, which Python's
+    uncollected data frames still hold. These are let go in the background.
+    """
+    gc.collect()
+    time.sleep(2)
+    spark.sparkContext._jvm.System.gc()
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Log10 probability of every whole text under a model of those where ``learn`` holds.
 
@@ -261,34 +328,38 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     chunks = stored(_chunks(docs, learn), "chunks")
     tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     bits = max(1, (tokens // BUCKET_TOKENS).bit_length())
-    seated = stored(_seated(_dealt(chunks, bits), bits), "seated")
-    of_classes = (
-        seated.where("chunk is null")
-        .select(F.posexplode(F.arrays_zip("customers", "tables")).alias("place", "x"))
-        .groupBy("place").agg(F.sum("x.customers").alias("customers"), F.sum("x.tables").alias("tables"))
-        .orderBy("place").collect()
+    dealt = _dealt(chunks, bits)
+    followers = stored(_followers(dealt), "followers")
+    _free_shuffles(docs.sparkSession)
+    opened = followers.withColumn("tables", F.sum("tables").over(Window.partitionBy("room"))).where("shared")
+    all_sent = followers.agg(F.sum("tables")).first()[0] or 0.0
+    seated = stored(_seated(dealt, opened.select("bucket", "room", "tables"), all_sent), "seated")
+    _free_shuffles(docs.sparkSession)
+    sums = seated.agg(*(F.sum(k).alias(k) for k in ("types", "trained", "all_sent"))).first()
+    totals = {"types": float(sums["types"] or 0), "sent": sums["all_sent"] or 0.0}
+    trained = sums["trained"] or 0
+    restaurants = (
+        seated.select(F.explode(F.arrays_zip("rooms", "tables")).alias("x"))
+        .groupBy(F.col("x.rooms").alias("room")).agg(F.sum("x.tables").alias("tables"))
     )
-    totals = {
-        "customers": np.array([r.customers for r in of_classes]),
-        "tables": np.array([r.tables for r in of_classes]),
-        "types": float(seated.agg(F.sum("types")).first()[0] or 0),
-    }
-    totals["sent"] = totals["tables"].sum()
-    trained = int(totals["customers"].sum())
+    replies = seated.where("chunk is not null").select("chunk", "bucket", "seats", "sent", "seen")
+    replies = replies.unionByName(_tables_of_words(chunks, restaurants, bits), allowMissingColumns=True)
 
     def score(chunk: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         row, replies = chunk.iloc[0], replies.sort_values("bucket")
-        seats, sent = (np.frombuffer(b"".join(replies[k]), np.float32) for k in ("seats", "sent"))
+        opened = np.frombuffer(b"".join(replies["opened"].dropna()), np.float32)
+        replies = replies[replies["seats"].notna()]
+        seats = np.concatenate([*map(unpacked_numbers, replies["seats"])]).view(np.float32)
+        sent = np.frombuffer(b"".join(replies["sent"]), np.float32)
         seen = np.frombuffer(b"".join(replies["seen"]), np.int64)
-        word = np.repeat(np.arange(len(seen)), np.frombuffer(row["per_word"], np.uint16))
-        place = np.frombuffer(row["classes"], np.uint8)
+        per_word, before, tokens = word_pairs(unpacked_numbers(row["places"]))
+        word = np.repeat(np.arange(len(seen)), per_word)
         by_entry = [
             np.ones(len(word)),
             seen[word] > 0,
             np.log10((seen[word] + 1) / (trained + totals["types"] + 1)),
-            np.log10(word_probability(seats, sent[word], place, totals)),
+            np.log10(word_probability(seats, sent[word], seen[before], opened[before], totals)),
         ]
-        tokens = unpacked_numbers(row["tokens"])
         starts = np.concatenate([[0], row["ends"][:-1]]).astype(np.int64)
         n, known, base, model = (np.add.reduceat(x[tokens].astype(float), starts) for x in by_entry)
         return pd.DataFrame(
@@ -304,9 +375,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         )
 
     return (
-        chunks.select("chunk", "doc_ids", "learned", "ends", "per_word", "classes", "tokens")
+        chunks.select("chunk", "doc_ids", "learned", "ends", "places")
         .groupBy("chunk")
-        .cogroup(seated.where("chunk is not null").select("chunk", "bucket", "seats", "sent", "seen").groupBy("chunk"))
+        .cogroup(replies.groupBy("chunk"))
         .applyInPandas(
             score,
             "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long,"

@@ -166,23 +166,32 @@ def test_language_model(docs, none):
 
 
 def test_word_probabilities_sum_to_one():
-    found = language_model.count_chunk([BASE, "kaden lofir", None], np.array([True, True, True]))
-    dish = np.repeat(np.arange(len(found["words"])), found["per_word"])
-    place, customers = found["classes"].astype(int), found["counts"].astype(np.int64)
-    tables, sent = language_model.sample_tables(dish, place, customers, 1.0, 0)
-    size = language_model.CLASSES
-    totals = {
-        "types": float(len(sent)), "sent": sent.sum(),
-        "customers": np.bincount(place, customers, minlength=size),
-        "tables": np.bincount(place, tables, minlength=size),
-    }
-    for room in (int(place[0]), int(np.setdiff1d(np.arange(size), place)[0])):
-        seats = np.bincount(dish[place == room], (customers - language_model.DISCOUNT * tables)[place == room], minlength=len(sent))
-        known = language_model.word_probability(seats, sent, np.full(len(sent), room), totals)
-        new = language_model.word_probability(np.zeros(1), np.zeros(1), np.array([room]), totals)
+    words, places, _ = language_model.read_chunk([BASE, "kaden lofir", None])
+    size = len(words)
+    per_word, room, tokens_at = language_model.word_pairs(places)
+    dish, customers = np.repeat(np.arange(size), per_word), np.bincount(tokens_at)
+    opened = np.bincount(room, minlength=size)
+    tables, sent = language_model.sample_tables(dish, customers, opened[room], opened.sum(), 0)
+    totals = {"types": float(size), "sent": sent.sum()}
+    for one in (int(room[0]), size):
+        own = room == one
+        seats = np.bincount(dish[own], (customers - language_model.DISCOUNT * tables)[own], minlength=size)
+        whole = customers[own].sum(), tables[own].sum()
+        known = language_model.word_probability(seats, sent, *whole, totals)
+        new = language_model.word_probability(np.zeros(1), np.zeros(1), *whole, totals)
         assert known.sum() + new[0] == pytest.approx(1)
 
 
+def test_every_preceding_word_has_its_own_followers(spark):
+    # Words whose hashes end alike.
+    alike = [w for w in (f"w{i}" for i in range(9000)) if xxhash.xxh64_intdigest(w) % 256 == 7][:20]
+    texts = [" ".join(f"{w} after{w}" for w in alike[i:] + alike[:i]) for i in range(20)]
+    texts += [f"{alike[0]} after{alike[0]}", f"{alike[0]} after{alike[1]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 20).collect()}
+    assert found[20] > found[21] + 0.5
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
