@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from operator import eq
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 TERMS = 1024  # slots of the term vector; slot 0 counts repeated words
+PIECE = 12  # characters of a word shape that are counted together
 NEIGHBOURS = 25
 BLOCK = 512  # documents compared with the sample at once
 CACHED_WORDS = 400_000
@@ -51,24 +53,30 @@ def word_shape(word: str) -> str:
     """
     for pattern, to in _RUNS:
         word = pattern.sub(to, word)
-    return word[:12]
+    return word
 
 
 class _Slots(dict):
-    """Slot of each word met, worked out once per distinct word."""
+    """Slots of each word met, worked out once per distinct word.
 
-    def __missing__(self, word: str) -> int:
+    A long shape, such as a line of a language without spaces, has one slot
+    for every ``PIECE`` characters.
+    """
+
+    def __missing__(self, word: str) -> list[int]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        slot = 1 + zlib.crc32(word_shape(word).encode("utf-8", "replace")) % (TERMS - 1)
-        self[word] = slot
-        return slot
+        shape = word_shape(word)
+        pieces = (shape[i : i + PIECE] for i in range(0, len(shape), PIECE))
+        slots = [1 + zlib.crc32(p.encode("utf-8", "replace")) % (TERMS - 1) for p in pieces]
+        self[word] = slots
+        return slots
 
 
 def term_counts(text: str | None, slots: _Slots) -> np.ndarray:
     """How often each slot's word shape occurs in the whole text."""
     words = (text or "").split()
-    found = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
+    found = np.fromiter(chain.from_iterable(map(slots.__getitem__, words)), np.int64)
     counts = np.bincount(found, minlength=TERMS).astype(np.float32)
     counts[0] = sum(map(eq, words, words[1:]))
     return counts

@@ -203,6 +203,13 @@ def test_classifiers_on_held_out_documents(spark, data_root):
     assert np.mean([(r.b >= 0.3) == (r.toxic == 1) for r in held]) > 0.9
 
 
+def test_the_end_of_a_text_without_spaces_counts():
+    # Made-up text: clauses without spaces, then debris.
+    start = "你好，世界。" * 8
+    clean, spoilt = (quality.term_counts(start + end, quality._Slots()) for end in ("你好，世界。" * 4, "{]=;<|" * 4))
+    assert clean.sum() > 1 and (clean != spoilt).any()
+
+
 def test_classifiers_without_labels_or_texts(spark, docs, none):
     labels = spark.createDataFrame([(None, 1, 1), (1, None, None)], "doc_id long, quality int, toxic int")
     for score in (
