@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterymap.llm.alignment import align_tokens
 from masterymap.llm.language_model import score_texts
 from masterymap.llm.mixing import mix_sources, taken_words
 from masterymap.llm.packing import pack_documents
 from masterymap.llm.quality import quality_score, train_quality
+from masterymap.llm.repeats import without_repeats
 from masterymap.llm.simhash import near_duplicates
 from masterymap.llm.tables import fold, read_table
-from masterymap.llm.tokens import token_count, tokenizer_text
+from masterymap.llm.tokens import token_count, tokenizer_bytes, tokenizer_text
 from masterymap.llm.topk import integer_vectors, top_inner_products
 from masterymap.llm.toxicity import toxicity_score, train_toxicity
 from masterymap.llm.vector_groups import near_vectors
 from masterymap.llm.warc import archive_folder, read_archives, write_archives
 
 TOKENIZER = "byte_bpe_50k.json"  # below $TOKENIZER_DIR
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT = 1024  # tokens a model reads at once
 SEQUENCE = 2048  # tokens of a packed sequence
 REJECT_BELOW = 0.3  # quality scores under this mark junk
@@ -99,3 +102,14 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that earlier ones hold."""
+    return without_repeats(read_table(spark, tables_dir, "documents"), window=50)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return align_tokens(docs, tokenizer_text(TOKENIZER), tokenizer_bytes(OTHER_TOKENIZER))

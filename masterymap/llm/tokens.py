@@ -29,10 +29,15 @@ PRE_TOKEN = regex.compile(
 CACHED_WORDS = 600_000
 
 
+def tokenizer_bytes(file: str, folder: str | None = None) -> bytes:
+    """The tokenizer's file; ``folder`` defaults to $TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), "rb") as f:
+        return f.read()
+
+
 def tokenizer_text(file: str, folder: str | None = None) -> str:
     """The tokenizer's definition; ``folder`` defaults to $TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
-        return f.read()
+    return tokenizer_bytes(file, folder).decode("utf-8")
 
 
 def _byte_letters() -> list[str]:
