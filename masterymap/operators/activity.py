@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from masterymap.functions import int_text
 from masterymap.operators.catalog import question_points
-from masterymap.operators.joins import bounded_broadcast, bounded_lookup
+from masterymap.operators.joins import bounded_broadcast, bounded_lookup, sized_lookup
 from masterymap.sources.activity import KINDS
 
 POINT_KEY = ("user_id", "subject", "year", "area", "point_id")
@@ -168,6 +168,23 @@ def scored_answers(
     return answers.join(lookup, "question_id", "inner")
 
 
+def scored_sums(
+    answers: DataFrame, questions: DataFrame, max_broadcast_rows: int | None = None
+) -> DataFrame:
+    """Answers on scorable questions with their point fields; ``n`` tells how many a row stands for.
+
+    A small catalog goes to where the answers are. With a large one the answers
+    have to go to their questions: then they are first summed per learner,
+    question and kind, so that repeated answers travel once.
+    """
+    lookup, small = sized_lookup(question_points(questions), "question_id", max_broadcast_rows)
+    if small:
+        sums = answers.select("kind", "user_id", "question_id", F.lit(1).cast("long").alias("n"))
+    else:
+        sums = answers.groupBy("kind", "user_id", "question_id").agg(F.count(F.lit(1)).alias("n"))
+    return sums.join(lookup, "question_id", "inner")
+
+
 def matched_activity(
     answers: DataFrame,
     questions: DataFrame,

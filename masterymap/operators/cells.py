@@ -29,6 +29,11 @@ GRASP_TABLE = "grasp"
 GRASP_FAMILY = "base_info"
 POINT_QUESTION_TABLE = "ztk_point_question"
 SUBJECT_POINT_TABLE = "ztk_subject_point"
+# Family and qualifier that hold each index.
+INDEX_COLUMNS = {
+    POINT_QUESTION_TABLE: ("question_info", "questions"),
+    SUBJECT_POINT_TABLE: ("point_info", "points"),
+}
 ACCURACY_TABLE = "accuracy"
 ACCURACY_FAMILY = "accuracy_result"
 
@@ -126,7 +131,7 @@ def get_records(
     cells: DataFrame,
     table: str = ACCURACY_TABLE,
     fields: Sequence[tuple[str, str, str]] = ACCURACY_FIELDS,
-    keys: DataFrame | None = None,
+    keys: DataFrame | Sequence[str] | None = None,
 ) -> DataFrame:
     """Typed records, one per row key with any cell of the table.
 
@@ -134,11 +139,15 @@ def get_records(
     of a row, the family greatest in byte order wins, and within it the
     newest version. That is one maximum over (family, version, value) per
     qualifier, all taken in a single grouped aggregation per row key.
-    ``keys`` (a frame with ``row_key``) restricts the read to those rows;
-    a key without cells gives no record. Unparsable text gives null.
+    ``keys`` restricts the read to those rows; a key without cells gives no
+    record. A few keys given as texts reach the Parquet scan, which then skips
+    files and row groups without them; many keys come as a frame with
+    ``row_key``. Unparsable text gives null.
     """
     rows = cells.where(F.col("table_name") == F.lit(table))
-    if keys is not None:
+    if keys is not None and not isinstance(keys, DataFrame):
+        rows = rows.where(F.col("row_key").isin(*keys))
+    elif keys is not None:
         rows = rows.join(keys.select("row_key"), "row_key", "left_semi")
     winner = F.struct("family", "version", "value")
     aggs = [
@@ -216,6 +225,47 @@ def compact(cells: DataFrame, current: DataFrame, family: str = "base_info") ->
     )
 
 
+def without_deletions(cells: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Cell versions greater than every deletion that reaches them.
+
+    A deletion holds up to and including its version: in the whole row if its
+    family is null, in that family if only its qualifier is null, otherwise in
+    one cell. A stored null value deletes its cell's earlier versions. Deletions
+    are summed up before they meet the cells: for rows and families together,
+    then for single cells.
+    """
+    row, until = ["table_name", "row_key"], F.max("version").alias("until")
+    family = F.col("family")
+    wide = deletions.where("family is null or qualifier is null").groupBy(*row, "family").agg(until)
+    of_rows = wide.groupBy(*row).agg(
+        F.max(F.when(family.isNull(), F.col("until"))).alias("row_until"),
+        F.map_from_entries(
+            F.collect_list(F.when(family.isNotNull(), F.struct("family", "until")))
+        ).alias("family_until"),
+    )
+    marks = cells.where("value is null").select(*CELL, (F.col("version") - 1).alias("version"))
+    single = deletions.where("family is not null and qualifier is not null").select(*CELL, "version")
+    of_cells = single.unionByName(marks).groupBy(*CELL).agg(until)
+    gone = F.greatest("row_until", F.element_at("family_until", family), "until")
+    return (
+        cells.where("value is not null")
+        .join(of_rows, row, "left")
+        .join(of_cells, list(CELL), "left")
+        .where(gone.isNull() | (F.col("version") > gone))
+        .select(*cells.columns)
+    )
+
+
+def compact_store(cells: DataFrame, deletions: DataFrame, versions: int = 10) -> DataFrame:
+    """The newest ``versions`` versions of every cell that deletions leave, one row each.
+
+    Deleted versions don't count among them, nor do exact repeats. Reads at the
+    newest version stay the same, and compacting again changes nothing.
+    """
+    kept = latest_versions(without_deletions(cells, deletions), versions)
+    return kept.select(*CELL, "value", "version")
+
+
 def upsert_records(
     cells: DataFrame,
     records: DataFrame,
@@ -336,12 +386,15 @@ def split_point_keys(cells: DataFrame, table: str = GRASP_TABLE) -> DataFrame:
 
 
 def stored_weak_points(cells: DataFrame) -> DataFrame:
-    """Newest grasp cells of the weak-point family: row_key, qualifier, value, version."""
+    """Newest grasp cells of the weak-point family that aren't deleted.
+
+    Columns: row_key, qualifier, value, version.
+    """
     grasp = cells.where(
         (F.col("table_name") == F.lit(GRASP_TABLE))
         & (F.col("family") == F.lit(GRASP_FAMILY))
     )
-    return latest_versions(grasp, 1, ("row_key", "qualifier"))
+    return latest_versions(grasp, 1, ("row_key", "qualifier")).where("value is not null")
 
 
 def stored_profiles(cells: DataFrame) -> DataFrame:
@@ -376,13 +429,16 @@ def index_changes(fresh: DataFrame, cells: DataFrame) -> DataFrame:
     """Index rows that are new, changed, gone or the same as the newest stored ones.
 
     ``fresh`` holds freshly built cells of the index tables; the stored
-    side is the newest cells of the same tables.
+    side is the newest cells of the same tables. Of a stored row with several
+    columns, the one that holds the index counts.
     """
-    tables = [POINT_QUESTION_TABLE, SUBJECT_POINT_TABLE]
-    stored = latest_versions(cells.where(F.col("table_name").isin(tables)), 1)
-    old = stored.select(*CELL, F.col("value").alias("old_value"))
-    new = fresh.select(*CELL, F.col("value").alias("new_value"))
-    both = old.join(new, list(CELL), "full")
+    row = ["table_name", "row_key"]
+    stored = current_cells(cells.where(F.col("table_name").isin(*INDEX_COLUMNS)))
+    column = F.struct("table_name", "family", "qualifier")
+    own = column.isin(*(F.struct(*map(F.lit, (t, *c))) for t, c in INDEX_COLUMNS.items()))
+    old = stored.groupBy(*row).agg(F.max_by("value", F.coalesce(own, F.lit(False))).alias("old_value"))
+    new = fresh.select(*row, F.col("value").alias("new_value"))
+    both = old.join(new, row, "full")
     change = (
         F.when(F.col("old_value").isNull(), F.lit("new"))
         .when(F.col("new_value").isNull(), F.lit("gone"))

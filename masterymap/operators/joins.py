@@ -11,6 +11,12 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 _CONF_KEY = "masterymap.broadcast.maxRows"
 
 
+def _broadcast_rows(dim: DataFrame, max_rows: int | None) -> int:
+    if max_rows is None:
+        max_rows = int(dim.sparkSession.conf.get(_CONF_KEY, None) or DEFAULT_BROADCAST_ROWS)
+    return max_rows
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast if it holds at most ``max_rows`` rows.
 
@@ -19,16 +25,13 @@ def bounded_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     unchanged, so the join falls back to a shuffle join, which adaptive
     execution can still split where keys are skewed.
     """
-    if max_rows is None:
-        conf = dim.sparkSession.conf.get(_CONF_KEY, None)
-        max_rows = int(conf) if conf else DEFAULT_BROADCAST_ROWS
-    if dim.count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if dim.count() <= _broadcast_rows(dim, max_rows) else dim
 
 
-def bounded_lookup(dim: DataFrame, key: str, max_rows: int | None = None) -> DataFrame:
-    """``dim`` with one row for each ``key``, broadcast as :func:`bounded_broadcast` does.
+def sized_lookup(
+    dim: DataFrame, key: str, max_rows: int | None = None
+) -> tuple[DataFrame, bool]:
+    """``dim`` with one row for each ``key``, and whether it is small enough to broadcast.
 
     Of rows that share a key the smallest counts, so a repeated key never
     multiplies the rows that look it up. Keys are only grouped where some repeat.
@@ -37,4 +40,10 @@ def bounded_lookup(dim: DataFrame, key: str, max_rows: int | None = None) -> Dat
     if keys < rows:
         rest = F.struct(*(c for c in dim.columns if c != key))
         dim = dim.groupBy(key).agg(F.min(rest).alias("least")).select(key, "least.*")
-    return bounded_broadcast(dim, max_rows)
+    small = keys <= _broadcast_rows(dim, max_rows)
+    return (F.broadcast(dim) if small else dim), small
+
+
+def bounded_lookup(dim: DataFrame, key: str, max_rows: int | None = None) -> DataFrame:
+    """The lookup of :func:`sized_lookup`, marked for broadcast if it is small enough."""
+    return sized_lookup(dim, key, max_rows)[0]

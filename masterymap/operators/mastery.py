@@ -23,8 +23,9 @@ from masterymap.operators.activity import POINT_KEY
 DEFAULT_THRESHOLD = 0.3
 
 
-def _count_kind(kind: str) -> F.Column:
-    return F.count_if(F.col("kind") == F.lit(kind))
+def _count_kind(kind: str, n: str | None) -> F.Column:
+    of_kind = F.col("kind") == F.lit(kind)
+    return F.coalesce(F.sum(F.when(of_kind, F.col(n))), F.lit(0)) if n else F.count_if(of_kind)
 
 
 def wrong_rate(n_finish: F.Column, n_wrong: F.Column, n_collect: F.Column) -> F.Column:
@@ -35,13 +36,12 @@ def wrong_rate(n_finish: F.Column, n_wrong: F.Column, n_collect: F.Column) -> F.
 def point_rates(scored: DataFrame, key: tuple[str, ...] = POINT_KEY) -> DataFrame:
     """Counts per export and the wrong rate for every scored learner-point.
 
-    ``scored`` holds one row per answer with its kind and key columns.
-    Keys with no finished or wrong answer are left out.
+    ``scored`` holds one row per answer with its kind and key columns, or one
+    for ``n`` answers. Keys with no finished or wrong answer are left out.
     """
+    n = "n" if "n" in scored.columns else None
     counts = scored.groupBy(*key).agg(
-        _count_kind("finish").alias("n_finish"),
-        _count_kind("wrong").alias("n_wrong"),
-        _count_kind("collect").alias("n_collect"),
+        *(_count_kind(kind, n).alias(f"n_{kind}") for kind in ("finish", "wrong", "collect"))
     )
     return counts.where((F.col("n_finish") + F.col("n_wrong")) > 0).select(
         *key,

@@ -48,7 +48,7 @@ def compute_weak_points(
 ) -> DataFrame:
     """Weak points of every learner from a catalog and raw activity lines."""
     answers = activity.parse_activity(lines)
-    return mastery.weak_points(activity.scored_answers(answers, questions), threshold)
+    return mastery.weak_points(activity.scored_sums(answers, questions), threshold)
 
 
 def weak_points_job(
@@ -90,16 +90,16 @@ def weak_points_job(
 def point_question_cells(index: DataFrame, version: int) -> DataFrame:
     """Cells of the point-to-questions index."""
     return cells.index_cells(
-        index, ["subject", "area", "point_id"], "questions", "question_info", "questions",
-        version, cells.POINT_QUESTION_TABLE,
+        index, ["subject", "area", "point_id"], "questions",
+        *cells.INDEX_COLUMNS[cells.POINT_QUESTION_TABLE], version, cells.POINT_QUESTION_TABLE,
     )
 
 
 def subject_point_cells(index: DataFrame, version: int) -> DataFrame:
     """Cells of the subject-to-points index."""
     return cells.index_cells(
-        index, ["subject", "area"], "points", "point_info", "points",
-        version, cells.SUBJECT_POINT_TABLE,
+        index, ["subject", "area"], "points",
+        *cells.INDEX_COLUMNS[cells.SUBJECT_POINT_TABLE], version, cells.SUBJECT_POINT_TABLE,
     )
 
 

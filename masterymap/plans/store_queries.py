@@ -9,7 +9,12 @@ from masterymap.operators import activity, cells, mastery
 from masterymap.plans import sql_parts as S
 from masterymap.plans import tables
 from masterymap.session import new_work_path
-from masterymap.sources.store import CELL_COLUMNS, read_cells, write_cells
+from masterymap.sources.store import (
+    CELL_COLUMNS,
+    read_cells,
+    read_delete_requests,
+    write_cells,
+)
 
 # Version stamped on the cells a report writes (milliseconds since epoch).
 REPORT_VERSION = 1800000000000
@@ -225,7 +230,7 @@ STORED_LEARNER_PROFILES_SQL = (
 
 def _current_weak_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     answers = activity.parse_activity(tables.activity_lines(spark, tables_dir))
-    scored = activity.scored_answers(answers, tables.questions(spark, tables_dir))
+    scored = activity.scored_sums(answers, tables.questions(spark, tables_dir))
     return cells.rate_cells(mastery.weak_points(scored), REPORT_VERSION)
 
 
@@ -244,3 +249,38 @@ STALE_WEAK_POINTS_SQL = (
         WHERE CAST(w.user_id AS VARCHAR) = g.row_key
           AND concat_ws(':', w.subject, w.year, w.area, w.point_id) = g.qualifier)"""
 )
+
+
+def compacted_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table of the store with its newest ten versions per cell, without deleted ones.
+
+    The compacted store is written to a new location and read from there.
+    """
+    history = read_cells(spark, tables.table_path(tables_dir, "store_history"))
+    deletions = read_delete_requests(
+        spark, tables.table_path(tables_dir, "store_history_deletes"), versioned=True
+    )
+    path = new_work_path(spark, "store")
+    write_cells(cells.compact_store(history, deletions), path, "overwrite")
+    return read_cells(spark, path)
+
+
+COMPACTED_STORE_SQL = """
+WITH gone AS (
+    SELECT table_name, row_key, family AS f, CASE WHEN family IS NOT NULL THEN qualifier END AS q,
+           version AS until
+    FROM store_history_deletes
+),
+kept AS (
+    SELECT table_name, row_key, family, qualifier, version, max(value) AS value
+    FROM store_history h
+    WHERE NOT EXISTS (
+        SELECT 1 FROM gone g
+        WHERE g.table_name = h.table_name AND g.row_key = h.row_key
+          AND coalesce(g.f = h.family, true) AND coalesce(g.q = h.qualifier, true)
+          AND g.until >= h.version)
+    GROUP BY ALL
+)
+SELECT * FROM kept
+QUALIFY row_number() OVER (
+    PARTITION BY table_name, row_key, family, qualifier ORDER BY version DESC) <= 10"""

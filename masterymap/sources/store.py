@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,16 +46,31 @@ def read_cells(spark: SparkSession, path: str, table: str | None = None) -> Data
     return df
 
 
-def _location(path: str) -> str:
-    """A path or URI as a plain absolute path, to compare locations by."""
-    parts = urlsplit(path)
-    if parts.scheme:
-        path = unquote(parts.path)
-    return os.path.realpath(path)
+# Names of the same object store.
+_SCHEMES = {"s3": "s3a", "s3n": "s3a"}
 
 
-def _overlap(one: str, other: str) -> bool:
-    return os.path.commonpath([one, other]) in (one, other)
+def location(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """File system, host or bucket, and absolute path that Spark finds ``path`` at.
+
+    A path without a scheme lies in Spark's default file system, a relative one
+    below its working folder; links of the local file system are followed.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    default = hadoop.FileSystem.getDefaultUri(conf)
+    home = hadoop.FileSystem.get(conf).getWorkingDirectory()
+    uri = hadoop.Path(path).makeQualified(default, home).toUri()
+    scheme, place = uri.getScheme().lower(), uri.getPath() or "/"
+    if scheme == "file":
+        place = os.path.realpath(place)
+    return _SCHEMES.get(scheme, scheme), uri.getAuthority() or "", place
+
+
+def overlap(one: tuple[str, str, str], other: tuple[str, str, str]) -> bool:
+    """Whether one of two locations holds the other."""
+    paths = [one[2], other[2]]
+    return one[:2] == other[:2] and os.path.commonpath(paths) in paths
 
 
 def write_cells(
@@ -79,9 +94,10 @@ def write_cells(
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}")
     if mode != "append":
-        target = _location(path)
-        read = inputs if inputs is not None else cells.inputFiles()
-        if any(_overlap(_location(p), target) for p in read):
+        spark = cells.sparkSession
+        target = location(spark, path)
+        read = inputs if inputs is not None else map(unquote, cells.inputFiles())
+        if any(overlap(location(spark, p), target) for p in read):
             raise ValueError("refusing to overwrite a location the cells are read from")
     written = Observation()
     laid_out = (
@@ -90,7 +106,12 @@ def write_cells(
         .sortWithinPartitions("table_name", "row_key", "family", "qualifier", "version")
         .observe(written, F.count(F.lit(1)).alias("cells"))
     )
-    writer = laid_out.write.partitionBy("table_name")
+    # Appended runs overlap in row keys; a filter in each file tells which keys it holds.
+    writer = (
+        laid_out.write.partitionBy("table_name")
+        .option("parquet.bloom.filter.enabled#row_key", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
+    )
     if mode == "replace_tables":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -117,6 +138,7 @@ RECORD_SCHEMA = T.StructType(
 )
 
 # Delete requests: a null family deletes the row, a null qualifier the family.
+# Deletions with a version reach up to it, others all versions.
 DELETE_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -133,7 +155,9 @@ def read_records(spark: SparkSession, path: str, format: str = "parquet") -> Dat
 
 
 def read_delete_requests(
-    spark: SparkSession, path: str, format: str = "parquet"
+    spark: SparkSession, path: str, format: str = "parquet", versioned: bool = False
 ) -> DataFrame:
-    """Read delete requests, with their fixed schema."""
-    return spark.read.format(format).schema(DELETE_SCHEMA).load(path)
+    """Read delete requests, with their fixed schema; ``versioned`` ones name a version."""
+    version = [T.StructField("version", T.LongType())] if versioned else []
+    schema = T.StructType([*DELETE_SCHEMA.fields, *version])
+    return spark.read.format(format).schema(schema).load(path)

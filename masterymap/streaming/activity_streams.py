@@ -9,6 +9,7 @@ job runs, so a line counts wherever it belongs, however late it arrives.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from masterymap.operators import activity, mastery
 from masterymap.operators.activity import POINT_KEY
 from masterymap.operators.catalog import question_points
-from masterymap.operators.cells import GRASP_TABLE, rate_cells
+from masterymap.operators.cells import CELL, GRASP_TABLE, latest_versions, rate_cells
 from masterymap.operators.joins import bounded_lookup
 from masterymap.sources.activity import read_activity_stream
-from masterymap.sources.store import write_cells
+from masterymap.sources.store import CELL_SCHEMA, read_cells, write_cells
 from masterymap.streaming.sink import batch_writer, prepare_results, read_current
 
 TOTALS_KEY = ("kind", "day")
@@ -63,10 +64,9 @@ def start_weak_points_stream(
     rate falls to the threshold or below is written with ``is_weak`` false,
     which removes it from :func:`current_weak_points`.
 
-    With ``store_path`` every batch also goes into the store's ``grasp`` table:
-    changed weak points as new cell versions, the others as deletions (see
-    :func:`point_changes`). The version is the batch number, so a replayed
-    batch writes the same cells again and changes nothing.
+    With ``store_path`` every batch also goes into the store's ``grasp`` table,
+    which batch jobs may have filled before: only what differs from the table is
+    written (see :func:`point_changes`), so a replayed batch changes nothing.
     """
     root = checkpoint_path.rstrip("/")
     lines = read_activity_stream(spark, export_paths, export_format, max_files_per_trigger)
@@ -113,10 +113,11 @@ def start_weak_points_stream(
     prepare_results(results_path, rated)
     publish = None
     if store_path:
-        write_cells(point_changes(spark.createDataFrame([], rated.schema), 0), store_path)
+        write_cells(spark.createDataFrame([], CELL_SCHEMA), store_path)  # readable from the start
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            write_cells(point_changes(batch, batch_id), store_path)
+            grasp = read_cells(batch.sparkSession, store_path, GRASP_TABLE)
+            write_cells(point_changes(batch, grasp, time.time_ns() // 1_000_000), store_path)
 
     rates = _start(
         rated, "weak_points_stream", f"{root}/rates", trigger, batch_writer(results_path, publish)
@@ -124,11 +125,25 @@ def start_weak_points_stream(
     return [quarantine, rates]
 
 
-def point_changes(rated: DataFrame, version: int) -> DataFrame:
-    """Cells that put weak points and delete the others (a null value deletes)."""
-    cells = rate_cells(rated.where("is_weak"), version)
-    gone = rate_cells(rated.where("not is_weak"), version)
-    return cells.unionByName(gone.withColumn("value", F.lit(None).cast("string")))
+def point_changes(rated: DataFrame, grasp: DataFrame, now: int) -> DataFrame:
+    """Cells that make the stored ``grasp`` table agree with the rated learner-points.
+
+    Points that became weak or whose rate changed are put, stored ones that are
+    no longer weak deleted (by a null value); the others give no cells. Versions
+    are ``now`` in milliseconds, or follow the stored version where that is
+    newer, so that a change always hides what it changes.
+    """
+    rate = F.when(F.col("is_weak"), F.col("wrong_rate"))
+    fresh = rate_cells(rated.withColumn("wrong_rate", rate), now).drop("version")
+    learners = fresh.select("table_name", "row_key").distinct()
+    stored = latest_versions(grasp.join(learners, ["table_name", "row_key"], "left_semi"), 1).select(
+        *CELL, F.col("value").alias("stored"), F.col("version").alias("stored_version")
+    )
+    return (
+        fresh.join(stored, list(CELL), "left")
+        .where(~F.col("value").eqNullSafe(F.col("stored")))
+        .select(*CELL, "value", F.greatest(F.lit(now), F.col("stored_version") + 1).alias("version"))
+    )
 
 
 def current_weak_points(spark: SparkSession, results_path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from masterymap.operators import cells
-from masterymap.sources.store import CELL_SCHEMA, read_cells, write_cells
+from masterymap.sources.store import CELL_SCHEMA, location, overlap, read_cells, write_cells
 
 ROWS = [
     ("t", "r1", "f", "q", "a", 1),
@@ -110,6 +110,111 @@ def test_write_modes_round_trip(spark, store, tmp_path):
         write_cells(read_cells(spark, path), path, "overwrite")
 
 
+@pytest.mark.parametrize(
+    "one,other,same",
+    [
+        ("s3://in/store", "s3://out/store", False),
+        ("s3://in/store", "s3a://in/store/table_name=t", True),
+        ("s3://b/x", "s3://b", True),
+        ("s3://b", "s3://b/", True),
+        ("hdfs://one:8020/store", "hdfs://two:8020/store", False),
+        ("/data/store", "file:/data/store", True),
+        ("/data/store", "file:///data/store-2", False),
+        ("/data/store", "hdfs://one/data/store", False),
+        ("store", "./store/part", True),
+        ("/data/a b", "file:/data/a b/c", True),
+    ],
+)
+def test_locations_compare_with_their_file_system(spark, one, other, same):
+    places = location(spark, one), location(spark, other)
+    assert overlap(*places) == overlap(*reversed(places)) == same
+
+
+def test_an_input_in_another_spelling_is_not_overwritten(spark, store, tmp_path):
+    path = str(tmp_path / "my store")
+    write_cells(store, path, "overwrite")
+    for inputs in (None, [f"file:{path}"], [f"{path}/table_name=t"]):
+        with pytest.raises(ValueError):
+            write_cells(read_cells(spark, path), path, "overwrite", inputs=inputs)
+    write_cells(read_cells(spark, path), f"{path} 2", "overwrite")
+    assert read_cells(spark, f"{path} 2").count() == len(ROWS)
+
+
+def _rows_scanned(spark, df):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df.collect()
+        scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().get("numOutputRows").get().value()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_a_read_by_key_skips_files_without_it(spark, tmp_path):
+    path = str(tmp_path / "store")
+    for run in range(5):  # runs hold every fifth key, so their ranges overlap
+        rows = spark.range(run, 10_000, 5).selectExpr(
+            "'accuracy' table_name", "lpad(id, 6, '0') row_key", "'accuracy_result' family",
+            "'sum' qualifier", "string(id) value", f"{run}L version",
+        )
+        write_cells(rows, path, "append")
+    stored = read_cells(spark, path, "accuracy")
+    found = cells.get_records(stored, keys=["000123", "007003", "absent"])
+    assert [(r.row_key, r["sum"]) for r in found.orderBy("row_key").collect()] == [("000123", 123), ("007003", 7003)]
+    assert _rows_scanned(spark, found) <= 2_000 < _rows_scanned(spark, cells.get_records(stored))
+    frame = spark.createDataFrame([("000123",), ("absent",)], "row_key string")
+    assert [r["sum"] for r in cells.get_records(stored, keys=frame).collect()] == [123]
+
+
+def test_deleted_weak_points_are_neither_stored_nor_stale(spark):
+    rows = [
+        ("grasp", "1", "base_info", "1:2018:3:4", "0.5", 1),
+        ("grasp", "1", "base_info", "1:2018:3:4", None, 2),
+        ("grasp", "2", "base_info", "1:2018:3:4", "0.5", 1),
+    ]
+    grasp = spark.createDataFrame(rows, CELL_SCHEMA)
+    assert [r.row_key for r in cells.stored_profiles(grasp).collect()] == ["2"]
+    assert [r.row_key for r in cells.stale_weak_points(grasp, grasp.where("false")).collect()] == ["2"]
+
+
+def test_an_index_row_with_a_second_column_is_listed_once(spark):
+    table, (family, qualifier) = next(iter(cells.INDEX_COLUMNS.items()))
+    fresh = spark.createDataFrame([(table, "1:2:3", family, qualifier, "7,8", 5)], CELL_SCHEMA)
+    note = spark.createDataFrame([(table, "1:2:3", "zz", "note", "x", 9)], CELL_SCHEMA)
+    (row,) = cells.index_changes(fresh, fresh.unionByName(note)).collect()
+    assert tuple(row) == (table, "1:2:3", "same", "7,8", "7,8")
+
+
+def test_compaction_keeps_ten_versions_that_no_deletion_reaches(spark):
+    def versions(row, family, qualifier, numbers):
+        return [("t", row, family, qualifier, f"v{n}", n) for n in numbers]
+
+    rows = versions("many", "f", "q", range(1, 15)) + versions("many", "f", "p", (1, 2, 2))
+    rows += versions("row", "f", "q", (1, 5, 9)) + versions("row", "g", "q", (5, 6))
+    rows += versions("family", "f", "q", (1, 5)) + versions("family", "g", "q", (1, 5))
+    rows += versions("marked", "f", "q", (1, 2, 4)) + [("t", "marked", "f", "q", None, 3)]
+    rows += [("t", "tie", "f", "q", "", 1), ("t", "tie", "f", "q", "b ", 1), ("t", "gone", "f", "q", "x", 1)]
+    history = spark.createDataFrame(rows, CELL_SCHEMA)
+    deletions = spark.createDataFrame(
+        [("t", "many", "f", "q", 3), ("t", "many", "f", "q", 1), ("t", "row", None, "ignored", 5),
+         ("t", "row", "g", None, 2), ("t", "family", "g", None, 4), ("t", "gone", None, None, 9),
+         ("t", "absent", "f", "q", 9)],
+        "table_name string, row_key string, family string, qualifier string, version bigint",
+    )
+    once = cells.compact_store(history, deletions)
+    got = {}
+    for r in once.collect():
+        got.setdefault((r.row_key, r.family, r.qualifier), []).append((r.version, r.value))
+    assert {k: sorted(v for v, _ in x) for k, x in got.items()} == {
+        ("many", "f", "q"): list(range(5, 15)), ("many", "f", "p"): [1, 2],
+        ("row", "f", "q"): [9], ("row", "g", "q"): [6],
+        ("family", "f", "q"): [1, 5], ("family", "g", "q"): [5],
+        ("marked", "f", "q"): [4], ("tie", "f", "q"): [1],
+    }
+    assert got[("tie", "f", "q")] == [(1, "b ")]
+    assert sorted(cells.compact_store(once, deletions).collect()) == sorted(once.collect())
+
+
 def test_split_point_keys(spark):
     rows = [("grasp", "1", "base_info", q, "0.5", 1)
             for q in ["1:2018:3:44", "1:2018:", "-1:2:3:4", "1:2:3:4:5", "1:2:3:x"]]

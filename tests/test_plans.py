@@ -50,3 +50,24 @@ def test_parse_stays_in_codegen(spark, data_root):
     # projection and the explode must both be inside a generated stage.
     lines = [x for x in plan.splitlines() if "Project [" in x or "Generate " in x]
     assert lines and all("*(" in x for x in lines)
+
+
+def test_a_large_catalog_meets_sums_instead_of_answers(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    paths = {k: os.path.join(folder, f"log_{k}.parquet") for k in ("finish", "wrong", "collect")}
+    answers = activity.parse_activity(read_activity(spark, paths))
+    questions = read_questions(spark, os.path.join(folder, "question_catalog.parquet"))
+    few, many = (
+        mastery.weak_points(activity.scored_sums(answers, questions, limit)) for limit in (None, 10)
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [_plan(df) for df in (few, many)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans[0].count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plans[0]
+    below = plans[1].split("SortMergeJoin")[1]  # what the join reads
+    assert "HashAggregate(keys=[kind" in below and "BroadcastHashJoin" not in plans[1]
+    assert sorted(few.collect()) == sorted(many.collect())

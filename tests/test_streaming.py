@@ -3,8 +3,8 @@
 import datetime
 
 from masterymap.operators import activity, mastery
-from masterymap.operators.cells import current_cells
-from masterymap.sources.store import read_cells
+from masterymap.operators.cells import current_cells, rate_cells
+from masterymap.sources.store import read_cells, write_cells
 from masterymap.streaming import activity_streams
 
 CATALOG = "question_id int, points array<int>, subject int, year int, area int"
@@ -105,3 +105,36 @@ def test_text_exports_keep_grasp_current(spark, tmp_path):
     assert current() == {"7": "1.0", "8": "1.0"}
     (tmp_path / "finish" / "1.txt").write_text("7_b_1,1,1,1,1,1\n")
     assert current() == {"8": "1.0"}
+
+
+def test_stream_changes_only_what_differs_from_a_table_that_a_batch_job_filled(spark, tmp_path):
+    questions = spark.createDataFrame(
+        [(1, [1, 10, 100], 1, 2018, 5), (2, [1, 10, 101], 1, 2018, 5)], CATALOG
+    )
+    # Made-up weak points of a batch job whose version lies in the future.
+    weak = spark.createDataFrame(
+        [(7, 1, 2018, 5, 100, 1.0), (8, 1, 2018, 5, 100, 1.0), (9, 1, 2018, 5, 101, 0.75)],
+        "user_id int, subject int, year int, area int, point_id int, wrong_rate double",
+    )
+    store, far = str(tmp_path / "store"), 9_000_000_000_000
+    write_cells(rate_cells(weak, far), store)
+    paths = {k: str(tmp_path / k) for k in ("finish", "wrong", "collect")}
+    day = datetime.datetime(2026, 3, 5)
+    # Learner 7 recovered, 8 is as before, 9 changed, 5 was never weak.
+    _write(spark, paths["wrong"], [("7_a_1", day), ("8_a_1", day), ("9_a_2", day)])
+    _write(spark, paths["finish"], [("7_b_1,1,1,1,1", day), ("9_b_2", day), ("5_b_1", day)])
+    _write(spark, paths["collect"], [])
+
+    def run(checkpoint):
+        for q in activity_streams.start_weak_points_stream(
+            spark, questions, paths, *(str(tmp_path / f"{n}{checkpoint}") for n in ("res", "q", "cp")),
+            store_path=store,
+        ):
+            q.awaitTermination()
+        return read_cells(spark, store, "grasp")
+
+    written = {(r.row_key, r.value, r.version) for r in run(1).where(f"version > {far}").collect()}
+    assert written == {("7", None, far + 1), ("9", "0.5", far + 1)}
+    assert {r.row_key: r.value for r in current_cells(run(1)).collect()} == {"8": "1.0", "9": "0.5"}
+    before = run(1).count()
+    assert run(2).count() == before  # every line again, as after a lost checkpoint
