@@ -199,6 +199,11 @@ def matched_activity(
     return answers.join(lookup, "question_id", how).select(*answers.columns)
 
 
+def matched_questions(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Answers on any question of the catalog, scorable or not."""
+    return answers.join(bounded_broadcast(questions.select("question_id")), "question_id", "left_semi")
+
+
 def point_counts(scored: DataFrame) -> DataFrame:
     """Answers per kind, learner and point, summed over all lines."""
     return scored.groupBy("kind", *POINT_KEY).agg(F.count(F.lit(1)).alias("n"))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from masterymap.session import new_work_path
 from masterymap.sources.activity import KINDS, read_activity
 from masterymap.sources.catalog import read_question_docs, read_questions
 from masterymap.sources.store import read_cells, read_delete_requests, read_records
@@ -21,13 +21,6 @@ def export_paths(tables_dir: str, kinds: tuple[str, ...] = KINDS) -> dict[str, s
     return {k: table_path(tables_dir, EXPORT_TABLES[k]) for k in kinds}
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new place in the shared folder and read it from there."""
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_questions(spark, table_path(tables_dir, "question_catalog"))
 
@@ -46,6 +39,12 @@ def activity_lines(
     )
 
 
+def delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity lines with the file that brought them: file_name, kind, line, dumped_at."""
+    lines = spark.read.parquet(table_path(tables_dir, "activity_lines"))
+    return lines.select("file_name", "kind", F.col("value").alias("line"), "dumped_at")
+
+
 def store_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_cells(spark, table_path(tables_dir, "store_cells"))
 
