@@ -177,7 +177,10 @@ def _marks(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _single_windows(asked: DataFrame, window: int) -> DataFrame:
-    """The windows asked for, with a hash of 96 bits each."""
+    """The distinct windows asked for, with a hash of 96 bits each.
+
+    ``again`` lists where a window stands again in its document, if it does.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -185,9 +188,14 @@ def _single_windows(asked: DataFrame, window: int) -> DataFrame:
                 words, _ = read_words([zstandard.decompress(row.packed)])
                 at = np.unique(np.concatenate([np.arange(i, j + 1) for i, j in zip(row.firsts, row.lasts)]))
                 a, b = (Spans(w, p).of(at, at + window) for w, p in ((words, 0x5851F42D4C957F2D), (mixed(words), 0x2545F4914F6CDD1D)))
-                yield pd.DataFrame({"doc_id": row.doc_id, "copy": row.copy, "first": at, "a": a.view(np.int64), "b": (b >> LOW).astype(np.uint32).view(np.int32)})
+                found = pd.DataFrame({"doc_id": row.doc_id, "copy": row.copy, "first": at, "again": None, "a": a.view(np.int64), "b": (b >> LOW).astype(np.uint32).view(np.int32)})
+                if found["a"].duplicated().any():
+                    more = found[found.duplicated(["a", "b"])].groupby(["a", "b"])["first"].agg(list)
+                    found = found.drop_duplicates(["a", "b"]).drop(columns="again").join(more.rename("again"), ["a", "b"])
+                    found["again"] = found["again"].astype(object).where(found["again"].notna(), None)
+                yield found
 
-    return asked.mapInPandas(find, "doc_id long, copy int, first int, a long, b int")
+    return asked.mapInPandas(find, "doc_id long, copy int, first int, again array<int>, a long, b int")
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
@@ -249,7 +257,9 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     windows = stored(_single_windows(packed_texts(docs).join(unsure, ["doc_id", "copy"]), window), "windows")
     known = windows.groupBy("a", "b").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     single = windows.join(known.where("least < most"), ["a", "b"]).where("least < doc_id")
-    return whole.unionByName(single.select("doc_id", "copy", "first", F.col("first").alias("last")))
+    places = F.concat(F.array("first"), F.coalesce("again", F.array().cast("array<int>")))
+    single = single.select("doc_id", "copy", F.explode(places).alias("first"))
+    return whole.unionByName(single.withColumn("last", F.col("first")))
 
 
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
