@@ -15,9 +15,8 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,32 +30,49 @@ from masterymap.llm.packing import token_ids
 from masterymap.llm.tables import packed_numbers, stored, unpacked_numbers
 
 CHUNK_CHARS = 8 << 20  # text aligned together
+LARGE_GROUP = 4096  # links; a larger group counts equal ids together
 STRETCH = re.compile(r"(?<=\S)(?= )")
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
-def shared_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Groups (from and to in ``a``, from and to in ``b``) between shared ends.
+def shared_groups(
+    a: np.ndarray, b: np.ndarray, a_at: np.ndarray, b_at: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Groups between shared ends: where each starts and stops in ``a`` and in ``b``.
 
-    ``a`` and ``b`` are the ends of both tokenizers' tokens, ascending, the last
-    ones equal.
+    ``a`` and ``b`` are the ends of both tokenizers' tokens, ascending. Stretch
+    after stretch starts at ``a_at`` and ``b_at``, whose last items are where all
+    end; both tokenizers share the stretches' ends. All stretches are halved
+    together, each at the shared end nearest to its middle.
     """
-    groups, open_ = [], [(0, len(a), 0, len(b))]
-    while open_:
-        i, k, j, m = open_.pop()
-        middle = (i + k - 1) // 2
-        # Ends inside the stretch, the nearest to the middle first.
-        for step in range(k - i + 1):
-            at = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if not i <= at < k - 1:
-                continue
-            found = bisect_left(b, a[at], j, m - 1)
-            if found < m - 1 and b[found] == a[at]:
-                open_ += [(at + 1, k, found + 1, m), (i, at + 1, j, found + 1)]
-                break
-        else:
-            groups.append((i, k, j, m))
-    return groups
+    i, k, j, m = a_at[:-1], a_at[1:], b_at[:-1], b_at[1:]
+    step, groups = np.zeros(len(i), np.int64), []
+    while len(i):
+        whole = (k - i == 1) | (m - j == 1) | (step > k - i)
+        groups.append((i[whole], k[whole], j[whole], m[whole]))
+        i, k, j, m, step = (x[~whole] for x in (i, k, j, m, step))
+        # From the middle outwards, left and right in turn.
+        at = (i + k - 1) // 2 + np.where(step % 2 == 1, 1, -1) * ((step + 1) // 2)
+        inside = (at >= i) & (at < k - 1)
+        at = np.where(inside, at, i)
+        found = np.searchsorted(b, a[at])
+        cut = inside & (b[found] == a[at])
+        at, found = at[cut] + 1, found[cut] + 1
+        i, k = np.concatenate([i[~cut], i[cut], at]), np.concatenate([k[~cut], at, k[cut]])
+        j, m = np.concatenate([j[~cut], j[cut], found]), np.concatenate([m[~cut], found, m[cut]])
+        step = np.concatenate([step[~cut] + 1, np.zeros(2 * len(at), np.int64)])
+    i, k, j, m = (np.concatenate(x) for x in zip(*groups)) if groups else (a_at[:0],) * 4
+    order = np.argsort(i)
+    return i[order], k[order], j[order], m[order]
+
+
+def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sums of the values between neighbouring places."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[at])
+
+
+def _starts(sizes: np.ndarray | list[int]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
 class Aligner:
@@ -65,46 +81,71 @@ class Aligner:
     def __init__(self, byte_level: str, pieces: bytes):
         definition = json.loads(byte_level)
         self.a = token_ids(definition | {"added_tokens": []})
+        vocab = definition["model"]["vocab"]
         # In a byte-level vocabulary every character of an entry is one byte.
-        self.a_size = {i: len(token) for token, i in definition["model"]["vocab"].items()}
+        self.a_size = np.zeros(max(vocab.values()) + 1, np.int64)
+        self.a_size[list(vocab.values())] = list(map(len, vocab))
         self.b = SentencePieceProcessor(model_proto=pieces)
-        names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        self.n_b = self.b.get_piece_size()
         self.b_bytes = [
             bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-            for i, p in enumerate(names)
+            for i, p in enumerate(map(self.b.id_to_piece, range(self.n_b)))
         ]
+        self.b_size = np.array([*map(len, self.b_bytes)])
         self.space = self.b.piece_to_id("▁")
+        # Ids as text with what can follow them.
+        numbers = range(max(len(self.a_size), self.n_b))
+        self.said = np.array([[f"{n}{end}" for n in numbers] for end in ",|;"], object)
+
+    def encode(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids by both, end to end, and where each stretch starts there.
 
-    def align(self, stretches: list[str]) -> Iterator[tuple[list[int], list[int], list[tuple]] | None]:
-        """Ids by both and their groups; None where the pieces don't spell the text."""
+        Stretches that the pieces don't spell have no ids.
+        """
+        of_a, of_b = [], []
         for at in range(0, len(stretches), 10_000):
             part = stretches[at : at + 10_000]
             # White space at an end could join with what comes next.
-            by_a = iter(self.a.measure_words([s for s in part if not s[-1].isspace()]))
-            by_b = self.b.encode([s[1:] for s in part], num_threads=1)  # adds the first space
-            for text, b in zip(part, by_b):
-                (found,) = self.a.measure([text]) if text[-1].isspace() else (next(by_a),)
-                a, b = np.frombuffer(found, "<u4").tolist(), b or [self.space]
-                spelt = [self.b_bytes[i] for i in b]
-                if b"".join(spelt) != text.encode("utf-8", "replace"):
-                    yield None
-                elif len(a) == 1 or len(b) == 1:
-                    yield a, b, [(0, len(a), 0, len(b))]
-                else:
-                    ends = (list(accumulate(sizes)) for sizes in (map(self.a_size.__getitem__, a), map(len, spelt)))
-                    yield a, b, shared_groups(*ends)
-
-
-def _links(a: list[int], b: list[int], groups: list[tuple], pieces: int) -> tuple[list[int], list[int]]:
-    """Numbers of the linked pairs of ids and how often each is linked."""
-    found: dict[int, int] = {}
-    for i, k, j, m in groups:
-        in_a, in_b = ({x: part.count(x) for x in part} if len(part) > 1 else {part[0]: 1} for part in (a[i:k], b[j:m]))
-        for x, n in in_a.items():
-            for y, o in in_b.items():
-                pair = x * pieces + y
-                found[pair] = found.get(pair, 0) + n * o
-    return list(found), list(found.values())
+            closed = iter(self.a.measure_words([s for s in part if not s[-1].isspace()]))
+            of_a += [self.a.measure([s])[0] if s[-1].isspace() else next(closed) for s in part]
+            # This tokenizer adds the first space itself.
+            of_b += [ids or [self.space] for ids in self.b.encode([s[1:] for s in part], num_threads=1)]
+        spell = self.b_bytes.__getitem__
+        if b"".join(map(spell, chain.from_iterable(of_b))) != "".join(stretches).encode("utf-8", "replace"):
+            known = [b"".join(map(spell, b)) == s.encode("utf-8", "replace") for s, b in zip(stretches, of_b)]
+            of_a, of_b = ([x if ok else x[:0] for x, ok in zip(of, known)] for of in (of_a, of_b))
+        a, b = np.frombuffer(b"".join(of_a), "<u4").astype(np.int64), np.fromiter(chain.from_iterable(of_b), np.int64)
+        return a, b, _starts([*map(len, of_a)]) // 4, _starts([*map(len, of_b)])
+
+
+def _links(
+    a: np.ndarray, b: np.ndarray, groups: tuple[np.ndarray, ...], n_b: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The group, the number and the frequency of the pairs of ids that groups link."""
+    i, k, j, m = groups
+    width = m - j
+    cells = np.where((k - i) * width <= LARGE_GROUP, (k - i) * width, 0)
+    group = np.repeat(np.arange(len(i)), cells)
+    cell = np.arange(len(group)) - (np.cumsum(cells) - cells)[group]
+    pair = a[i[group] + cell // width[group]] * n_b + b[j[group] + cell % width[group]]
+    found = [(group, pair, np.ones(len(pair), np.int64))]
+    for g in np.flatnonzero(cells == 0):  # equal ids once, with their frequency
+        (x, n), (y, o) = (np.unique(part, return_counts=True) for part in (a[i[g] : k[g]], b[j[g] : m[g]]))
+        found.append((np.full(len(x) * len(y), g), np.add.outer(x * n_b, y).ravel(), np.outer(n, o).ravel()))
+    group, pair, times = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(group, kind="stable") if len(found) > 1 else slice(None)
+    return group[order], pair[order], times[order]
+
+
+def _as_text(aligner: Aligner, a: np.ndarray, b: np.ndarray, groups: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The ids of all groups in order, each with the sign that follows it."""
+    i, k, j, m = groups
+    said = np.empty(len(a) + len(b), object)
+    for ids, start, stop, other, last in ((a, i, k, j, 1), (b, j, m, k, 2)):
+        sign = np.zeros(len(ids), np.int64)
+        sign[stop - 1] = last
+        said[np.arange(len(ids)) + np.repeat(other, stop - start)] = aligner.said[sign, ids]
+    return said
 
 
 def align_chunk(aligner: Aligner, texts: list[str | None]) -> dict[str, object]:
@@ -119,49 +160,45 @@ def align_chunk(aligner: Aligner, texts: list[str | None]) -> dict[str, object]:
     for text in texts:
         parts = STRETCH.split(" " + text) if text else []
         cut.append([places.setdefault(p, len(places)) for p in parts])
-    pieces = aligner.b.get_piece_size()
-    counts = np.zeros((len(places), 4), np.int64)
-    said: list[str | None] = []
-    pairs, times, n_pairs = [], [], np.zeros(len(places), np.int64)
-    for at, found in enumerate(aligner.align(list(places))):
-        if found is None:
-            said.append(None)
-            continue
-        a, b, groups = found
-        links, often = _links(a, b, groups, pieces)
-        counts[at] = len(a), len(b), len(groups), sum(often)
-        n_pairs[at] = len(links)
-        pairs += links
-        times += often
-        said.append(";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for i, k, j, m in groups))
-
-    spelt = [None not in map(said.__getitem__, c) for c in cut]
-    cut = [c if ok else [] for c, ok in zip(cut, spelt)]
-    digests = [hashlib.sha256(";".join(map(said.__getitem__, c)).encode()).hexdigest() if c else "" for c in cut]
+    a, b, a_at, b_at = aligner.encode(list(places))
+    spelt = np.diff(a_at) > 0
+    full = [np.append(at[:-1][spelt], at[-1]) for at in (a_at, b_at)]
+    groups = shared_groups(np.cumsum(aligner.a_size[a]), np.cumsum(aligner.b_size[b]), *full)
+    group_at = np.searchsorted(groups[0], a_at)
+    of_group, pairs, times = _links(a, b, groups, aligner.n_b)
+    pair_at = np.searchsorted(of_group, group_at)
+    counts = np.stack([np.diff(a_at), np.diff(b_at), np.diff(group_at), _sums(times, pair_at)], axis=1)
+    ids = _as_text(aligner, a, b, groups).tolist()
+    at = (a_at + b_at).tolist()
+    said = ["".join(ids[i:j]) for i, j in zip(at, at[1:])]
+
+    if not spelt.all():
+        cut = [c if spelt[c].all() else [] for c in cut]
+    digests = [hashlib.sha256("".join(map(said.__getitem__, c))[:-1].encode()).hexdigest() if c else "" for c in cut]
 
     owner = np.repeat(np.arange(len(texts)), [*map(len, cut)])
-    stretch = np.fromiter((p for c in cut for p in c), np.int64, len(owner))
-    of_text = np.zeros((len(texts), 4), np.int64)
-    np.add.at(of_text, owner, counts[stretch])
+    stretch = np.fromiter(chain.from_iterable(cut), np.int64, len(owner))
+    text_at = _starts([*map(len, cut)])
+    of_text = [_sums(counts[stretch, c], text_at) for c in range(4)]
     # The pairs of every stretch of every text, summed for each text.
-    known, number = np.unique(np.array(pairs, np.int64), return_inverse=True)
-    n = n_pairs[stretch]
-    starts = (np.cumsum(n_pairs) - n_pairs)[stretch]
-    entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - starts, n)
-    keys, at = np.unique(np.repeat(owner, n) * max(len(known), 1) + number[entry], return_inverse=True)
-    total = np.zeros(len(keys), np.int64)
-    np.add.at(total, at, np.array(times, np.int64)[entry])
-    who, used = np.divmod(keys, max(len(known), 1))
+    known, number = np.unique(pairs, return_inverse=True)
+    n = np.diff(pair_at)[stretch]
+    entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - pair_at[stretch], n)
+    keys = np.repeat(owner, n) * max(len(known), 1) + number[entry]
+    order = np.argsort(keys, kind="stable")
+    keys, entry = keys[order], entry[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    who, used = np.divmod(keys[firsts], max(len(known), 1))
     docs = np.bincount(used, minlength=len(known))
     # Stretches of texts that a tokenizer doesn't spell leave pairs that no text holds.
     held = docs > 0
     return {
-        **dict(zip(COUNTS, of_text.T)),
+        **dict(zip(COUNTS, of_text)),
         "groups_sha256": digests,
         "pairs": known[held],
         "docs": docs[held],
         "used": (np.cumsum(held) - 1)[used],
-        "times": total,
+        "times": _sums(times[entry], np.append(firsts, len(entry))),
         "n_used": np.bincount(who, minlength=len(texts)),
     }
 

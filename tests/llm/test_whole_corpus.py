@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -177,7 +178,8 @@ def plain_alignment(rows, byte_level, pieces):
     return found
 
 
-def test_alignment_equals_a_plain_one(spark, monkeypatch):
+@pytest.mark.parametrize("large", [4096, 2])
+def test_alignment_equals_a_plain_one(spark, monkeypatch, large):
     byte_level, pieces = tokens.tokenizer_text("byte_bpe_50k.json"), tokens.tokenizer_bytes("piece_bpe_32k.model")
     texts = [
         *TEXTS, "The committee's unbelievable report, 2024!", "a  b   c \n\n  d\t e ", "a ", "  ", "\n", "A▁b is changed",
@@ -188,6 +190,7 @@ def test_alignment_equals_a_plain_one(spark, monkeypatch):
     rows += [rows[5], (None, "no id here", None, None, None, None, None, None)]
     docs = spark.createDataFrame(rows, DOCS).repartition(3)
     monkeypatch.setattr(alignment, "CHUNK_CHARS", 500)
+    monkeypatch.setattr(alignment, "LARGE_GROUP", large)
     got = alignment.align_tokens(docs, byte_level, pieces)
     order = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     want = plain_alignment(rows, byte_level, pieces)
@@ -197,9 +200,15 @@ def test_alignment_equals_a_plain_one(spark, monkeypatch):
 
 def test_shared_groups_cut_at_every_shared_end():
     rng = random.Random(3)
+    ends, at, want = ([], []), ([0], [0]), []
     for _ in range(300):
-        last = rng.randrange(1, 60)
-        a, b = (sorted({*rng.choices(range(1, last + 1), k=rng.randrange(30)), last}) for _ in range(2))
-        shared = sorted(set(a) & set(b))
-        ends = [(a[k - 1], b[m - 1]) for _, k, _, m in alignment.shared_groups(a, b)]
-        assert ends == [(e, e) for e in shared]
+        start = ends[0][-1] if ends[0] else 0
+        last = start + rng.randrange(1, 60)
+        both = [sorted({*rng.choices(range(start + 1, last + 1), k=rng.randrange(30)), last}) for _ in range(2)]
+        want += sorted(set(both[0]) & set(both[1]))
+        for x, y, new in zip(ends, at, both):
+            x += new
+            y.append(len(x))
+    a, b = map(np.array, ends)
+    _, k, _, m = alignment.shared_groups(a, b, *map(np.array, at))
+    assert a[k - 1].tolist() == b[m - 1].tolist() == want
