@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from masterymap.llm.tables import packed_numbers, stored, unpacked_numbers
+from masterymap.llm.tables import borrowed, packed_numbers, stored, unpacked_numbers
 
 CHUNK_BYTES = 12 << 20  # text counted together
 BUCKET_TOKENS = 4_000_000  # tokens whose words are sampled together
@@ -257,7 +257,7 @@ def _seated(dealt: DataFrame, opened: DataFrame, all_sent: float) -> DataFrame:
         rows.append(
             {
                 "rooms": b.rooms.view(np.int64)[of_rooms > 0],
-                "tables": of_rooms[of_rooms > 0],
+                "tables": of_rooms[of_rooms > 0].astype(np.float32),
                 "types": int((seen > 0).sum()),
                 "trained": int(seen.sum()),
                 "all_sent": float(sent.sum()),
@@ -269,7 +269,7 @@ def _seated(dealt: DataFrame, opened: DataFrame, all_sent: float) -> DataFrame:
 
     return dealt.groupBy("bucket").cogroup(opened.groupBy("bucket")).applyInPandas(
         seat_bucket,
-        "chunk long, seats binary, sent binary, seen binary, rooms array<long>, tables array<double>,"
+        "chunk long, seats binary, sent binary, seen binary, rooms array<long>, tables array<float>,"
         " types long, trained long, all_sent double, bucket long",
     )
 
@@ -329,11 +329,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     bits = max(1, (tokens // BUCKET_TOKENS).bit_length())
     dealt = _dealt(chunks, bits)
-    followers = stored(_followers(dealt), "followers")
-    _free_shuffles(docs.sparkSession)
-    opened = followers.withColumn("tables", F.sum("tables").over(Window.partitionBy("room"))).where("shared")
-    all_sent = followers.agg(F.sum("tables")).first()[0] or 0.0
-    seated = stored(_seated(dealt, opened.select("bucket", "room", "tables"), all_sent), "seated")
+    with borrowed(_followers(dealt), "followers") as followers:
+        _free_shuffles(docs.sparkSession)
+        opened = followers.withColumn("tables", F.sum("tables").over(Window.partitionBy("room"))).where("shared")
+        all_sent = followers.agg(F.sum("tables")).first()[0] or 0.0
+        seated = stored(_seated(dealt, opened.select("bucket", "room", "tables"), all_sent), "seated")
     _free_shuffles(docs.sparkSession)
     sums = seated.agg(*(F.sum(k).alias(k) for k in ("types", "trained", "all_sent"))).first()
     totals = {"types": float(sums["types"] or 0), "sent": sums["all_sent"] or 0.0}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +28,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def borrowed(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A table as :func:`stored` makes it, whose files are deleted afterwards.
+
+    For large tables that only the next step reads; what that step gives must be
+    written before the end.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def fold(column: str, folds: int) -> Column:
     """Remainder of the CRC-32 of the column as text; a null counts as empty text."""
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))
