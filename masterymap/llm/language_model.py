@@ -26,7 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from masterymap.llm.tables import borrowed, packed_numbers, stored, unpacked_numbers
+from masterymap.llm.tables import (
+    borrowed,
+    packed_ascending,
+    packed_numbers,
+    stored,
+    unpacked_ascending,
+    unpacked_numbers,
+)
 
 CHUNK_BYTES = 12 << 20  # text counted together
 BUCKET_TOKENS = 4_000_000  # tokens whose words are sampled together
@@ -34,6 +41,9 @@ DISCOUNT, STRENGTH = 0.8, 2.0  # of a preceding word
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 10.0  # of the restaurant they share
 SWEEPS, BURN_IN = 6, 3
 EXACT = 64  # customers of a dish whose tables are drawn from the exact conditional
+# Restaurants go by 48 bits of their word's hash: of a billion words, one in
+# 280,000 shares its restaurant with another, which no score notices.
+ROOM = np.uint64((1 << 64) - (1 << 16))
 END = np.uint64(xxhash.xxh64_intdigest(b" "))  # ends every text; no word holds a space
 
 
@@ -153,7 +163,7 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
             for _, part in batch.groupby(size // CHUNK_BYTES):
                 learned = part["learned"].to_numpy(bool)
                 words, places, ends = read_chunk(part["text"].to_list())
-                row = {"words": words.tobytes(), "places": packed_numbers(places)}
+                row = {"words": packed_ascending(words), "places": packed_numbers(places)}
                 row |= {"chunk": task << 32 | number, "n_tokens": len(places)}
                 row |= {"doc_ids": part["doc_id"].astype(object).where(part["doc_id"].notna(), None).to_list()}
                 yield pd.DataFrame([row | {"learned": learned.tolist(), "ends": ends.tolist()}])
@@ -181,7 +191,7 @@ def _dealt(chunks: DataFrame, bits: int) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                words = np.frombuffer(row.words, np.uint64)
+                words = unpacked_ascending(row.words)
                 per_word, before, tokens = word_pairs(unpacked_numbers(row.places))
                 learned = np.repeat(row.learned, np.diff([0, *row.ends]))
                 counts = np.bincount(tokens, learned, minlength=len(before))
@@ -191,7 +201,7 @@ def _dealt(chunks: DataFrame, bits: int) -> DataFrame:
                     if j > i:
                         rooms, room = np.unique(before[k:m], return_inverse=True)
                         packed = map(packed_numbers, (per_word[i:j], room, counts[k:m]))
-                        cells = (b, row.chunk, words[i:j].tobytes(), words[rooms].tobytes(), *packed)
+                        cells = (b, row.chunk, packed_ascending(words[i:j]), packed_ascending(words[rooms] & ROOM), *packed)
                         yield pd.DataFrame([cells], columns=["bucket", "chunk", "words", "rooms", "per_word", "room", "counts"])
 
     return chunks.select("chunk", "learned", "ends", "words", "places").mapInPandas(
@@ -205,10 +215,12 @@ class _Bucket:
 
     def __init__(self, part: pd.DataFrame):
         self.part = part = part.sort_values("chunk")
-        self.words, self.dish_of = np.unique(np.frombuffer(b"".join(part["words"]), np.uint64), return_inverse=True)
-        self.rooms, room_of = np.unique(np.frombuffer(b"".join(part["rooms"]), np.uint64), return_inverse=True)
+        words, rooms = ([*map(unpacked_ascending, part[k])] for k in ("words", "rooms"))
+        self.word_at = np.cumsum([0, *map(len, words)])  # where the words of each chunk start
+        self.words, self.dish_of = np.unique(np.concatenate(words), return_inverse=True)
+        self.rooms, room_of = np.unique(np.concatenate(rooms), return_inverse=True)
         self.per_word, counts = (np.concatenate([*map(unpacked_numbers, part[k])]) for k in ("per_word", "counts"))
-        first = np.cumsum([0, *part["rooms"].map(len)]) // 8
+        first = np.cumsum([0, *map(len, rooms)])
         room = np.concatenate([room_of[a + unpacked_numbers(x)] for a, x in zip(first, part["room"])])
         entry = np.repeat(self.dish_of, self.per_word) * len(self.rooms) + room
         entries, self.entry_of = np.unique(entry, return_inverse=True)
@@ -242,7 +254,7 @@ def _seated(dealt: DataFrame, opened: DataFrame, all_sent: float) -> DataFrame:
         seen = np.bincount(b.dish, b.customers, minlength=len(b.words)).astype(np.int64)
         seats = (b.customers - DISCOUNT * tables).astype(np.float32)
 
-        at = np.cumsum([0, *b.part["words"].map(len)]) // 8
+        at = b.word_at
         entry_at = np.concatenate([[0], np.cumsum(b.per_word, dtype=np.int64)])[at]
         rows = [
             {
@@ -280,8 +292,9 @@ def _tables_of_words(chunks: DataFrame, restaurants: DataFrame, bits: int) -> Da
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for chunk, data in zip(batch["chunk"], batch["words"]):
-                at = 8 * _starts(np.frombuffer(data, np.uint64), bits)
-                rows = [(b, chunk, data[i:j]) for b, (i, j) in enumerate(zip(at, at[1:])) if j > i]
+                words = unpacked_ascending(data)
+                at = _starts(words, bits)
+                rows = [(b, chunk, packed_ascending(words[i:j] & ROOM)) for b, (i, j) in enumerate(zip(at, at[1:])) if j > i]
                 yield pd.DataFrame(rows, columns=["bucket", "chunk", "words"])
 
     def answer(key: tuple, asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -291,7 +304,7 @@ def _tables_of_words(chunks: DataFrame, restaurants: DataFrame, bits: int) -> Da
         tables = np.append(known["tables"].to_numpy(float)[order], 0).astype(np.float32)
 
         def of(data: bytes) -> bytes:
-            words = np.frombuffer(data, np.uint64)
+            words = unpacked_ascending(data)
             at = np.searchsorted(rooms[:-1], words)
             return np.where(rooms[at] == words, tables[at], 0).astype(np.float32).tobytes()
 

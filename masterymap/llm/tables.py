@@ -56,6 +56,17 @@ def packed_numbers(numbers: np.ndarray) -> bytes:
     return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
+def packed_ascending(numbers: np.ndarray) -> bytes:
+    """Compressed ascending 64-bit numbers, as the steps between them."""
+    steps = np.diff(numbers, prepend=np.zeros(1, np.uint64)).astype("<u8")
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked_ascending(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+
 def unpacked_numbers(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
