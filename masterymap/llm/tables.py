@@ -35,11 +35,12 @@ def borrowed(df: DataFrame, name: str) -> Iterator[DataFrame]:
     For large tables that only the next step reads; what that step gives must be
     written before the end.
     """
-    spark = df.sparkSession
+    spark, schema = df.sparkSession, df.schema
     path = new_work_path(spark, name)
     try:
         df.write.parquet(path)
-        yield spark.read.schema(df.schema).parquet(path)
+        del df  # Spark keeps the shuffle files of a plan that is still in use
+        yield spark.read.schema(schema).parquet(path)
     finally:
         place = spark._jvm.org.apache.hadoop.fs.Path(path)
         place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
