@@ -173,10 +173,10 @@ def _found(own: np.ndarray, best: Best) -> pd.DataFrame:
 def integer_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """(vec_id, vector): components as floor(scale * x).
 
-    A vector that is null or holds null or non-finite components is null.
+    A vector that is null or empty or holds null or non-finite components is null.
     """
     x = F.col("embedding").cast("array<double>")
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     return embeddings.select(
-        "vec_id", F.when(~bad, F.transform(x, lambda v: F.floor(v * scale))).alias("vector")
+        "vec_id", F.when(~bad & (F.size(x) > 0), F.transform(x, lambda v: F.floor(v * scale))).alias("vector")
     )

@@ -86,3 +86,10 @@ def test_near_vectors_match_all_cosines(spark, monkeypatch, cell):
     want |= {r[0]: (0, r[0], True) for r in ODD}
     assert got == want and near.any()
     assert vector_groups.near_vectors(frame.where("false")).count() == 0
+
+
+def test_an_empty_vector_takes_no_part(spark):
+    rows = [(0, [1.0, 2.0]), (1, []), (2, [0.5, 0.5]), (20, None)]
+    vectors = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    got = topk.top_inner_products(vectors, vectors["vec_id"] % 20 == 0, k=3).collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(0, 1, 2, 64 * 32 + 128 * 32)]
