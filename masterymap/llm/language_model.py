@@ -3,35 +3,36 @@
 Every preceding word is a restaurant, every word a dish. A customer is one
 occurrence of a word after that preceding word; who opens a new table orders
 from the parent, a restaurant that all share, so that rare words are known
-wherever they were seen. Seatings are sampled by Gibbs sweeps, and predictions
-are averaged over the samples.
+wherever wherever they were seen. Seatings are sampled by Gibbs sweeps. Predictions use
+the mean tables of the samples: a word's probability is linear in its own
+tables, so this is the mean probability but for how two large sums vary together.
 
 Training texts are counted in chunks. The counts of a word from all chunks
 meet in one bucket, where its tables in all restaurants are sampled together,
 and each chunk gets back what it needs to score its own texts. A restaurant's
-tables are spread over the buckets, so they are summed in Spark tables: once
-before sampling, with one table for each dish, and once after it.
+tables are spread over the buckets. While it samples, a bucket scales its own
+tables of a restaurant by the share of followers that it holds, which the chunks
+tell; predictions use the sums over all buckets.
 """
 
 from __future__ import annotations
 
-import gc
-import time
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterymap.llm.tables import (
-    borrowed,
     packed_ascending,
+    packed_counts,
     packed_numbers,
     stored,
     unpacked_ascending,
+    unpacked_counts,
     unpacked_numbers,
 )
 
@@ -115,13 +116,15 @@ def seat(customers: np.ndarray, mass: np.ndarray, ways: np.ndarray, rng: np.rand
 
 
 def sample_tables(
-    dish: np.ndarray, customers: np.ndarray, opened: np.ndarray, all_sent: float, seed: int
+    dish: np.ndarray, room: np.ndarray, customers: np.ndarray, scale: np.ndarray, scale_all: float, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Mean tables of every entry and mean customers each dish sends to the parent.
 
-    An entry is a dish in a restaurant, ``opened`` the tables of that whole
-    restaurant and ``all_sent`` those of all restaurants. In the parent every
-    dish has one table, since a new table there is a word never seen before.
+    An entry is a dish in a restaurant, its ``room``. ``scale`` takes the tables
+    of these dishes in each restaurant to those of all dishes there, and
+    ``scale_all`` does so for all restaurants together; both are 1 if no dish is
+    elsewhere. In the parent every dish has one table, since a new table there
+    is a word never seen before.
     """
     rng, ways = np.random.default_rng(seed), _ways(DISCOUNT)
     tables = np.minimum(customers, 1)
@@ -129,10 +132,11 @@ def sample_tables(
     mean, mean_sent = np.zeros(len(dish)), np.zeros(dishes)
     for sweep in range(SWEEPS):
         sent = np.bincount(dish, tables, minlength=dishes)
+        opened = np.bincount(room, tables, minlength=len(scale)) * scale
         # Without the tables of the entry itself, as they are drawn anew.
         known = np.maximum(sent[dish] - tables, 1) - ROOT_DISCOUNT
-        parent = known / (ROOT_STRENGTH + all_sent)
-        tables = seat(customers, (STRENGTH + DISCOUNT * opened) * parent, ways, rng)
+        parent = known / (ROOT_STRENGTH + scale_all * sent.sum())
+        tables = seat(customers, (STRENGTH + DISCOUNT * opened[room]) * parent, ways, rng)
         if sweep >= BURN_IN:
             mean += tables / (SWEEPS - BURN_IN)
             mean_sent += np.bincount(dish, tables, minlength=dishes) / (SWEEPS - BURN_IN)
@@ -185,7 +189,9 @@ def _starts(words: np.ndarray, bits: int) -> np.ndarray:
 def _dealt(chunks: DataFrame, bits: int) -> DataFrame:
     """The words of every chunk with their entries, dealt to 2**bits buckets.
 
-    ``rooms`` are the preceding words of a row, ``room`` the place of each entry's there.
+    ``rooms`` are the preceding words of a row, ``room`` the place of each entry's
+    there. ``followers`` says how many words follow each of them in the training
+    texts of the whole chunk, ``pairs`` how many do so after any word.
     """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,18 +201,22 @@ def _dealt(chunks: DataFrame, bits: int) -> DataFrame:
                 per_word, before, tokens = word_pairs(unpacked_numbers(row.places))
                 learned = np.repeat(row.learned, np.diff([0, *row.ends]))
                 counts = np.bincount(tokens, learned, minlength=len(before))
+                followers = np.bincount(before, counts > 0, minlength=len(words))
+                pairs = int((counts > 0).sum())
                 at = _starts(words, bits)
                 entry_at = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])[at]
                 for b, (i, j, k, m) in enumerate(zip(at, at[1:], entry_at, entry_at[1:])):
                     if j > i:
                         rooms, room = np.unique(before[k:m], return_inverse=True)
-                        packed = map(packed_numbers, (per_word[i:j], room, counts[k:m]))
-                        cells = (b, row.chunk, packed_ascending(words[i:j]), packed_ascending(words[rooms] & ROOM), *packed)
-                        yield pd.DataFrame([cells], columns=["bucket", "chunk", "words", "rooms", "per_word", "room", "counts"])
+                        hashes = {"words": packed_ascending(words[i:j]), "rooms": packed_ascending(words[rooms] & ROOM)}
+                        numbers = {"per_word": per_word[i:j], "room": room, "counts": counts[k:m], "followers": followers[rooms]}
+                        packed = {name: packed_numbers(x) for name, x in numbers.items()}
+                        yield pd.DataFrame([{"bucket": b, "chunk": row.chunk, "pairs": pairs} | hashes | packed])
 
     return chunks.select("chunk", "learned", "ends", "words", "places").mapInPandas(
         deal,
-        "bucket long, chunk long, words binary, rooms binary, per_word binary, room binary, counts binary",
+        "bucket long, chunk long, pairs long, words binary, rooms binary, per_word binary, room binary,"
+        " counts binary, followers binary",
     )
 
 
@@ -219,38 +229,27 @@ class _Bucket:
         self.word_at = np.cumsum([0, *map(len, words)])  # where the words of each chunk start
         self.words, self.dish_of = np.unique(np.concatenate(words), return_inverse=True)
         self.rooms, room_of = np.unique(np.concatenate(rooms), return_inverse=True)
-        self.per_word, counts = (np.concatenate([*map(unpacked_numbers, part[k])]) for k in ("per_word", "counts"))
+        self.per_word, counts, followers = (
+            np.concatenate([*map(unpacked_numbers, part[k])]) for k in ("per_word", "counts", "followers")
+        )
         first = np.cumsum([0, *map(len, rooms)])
         room = np.concatenate([room_of[a + unpacked_numbers(x)] for a, x in zip(first, part["room"])])
         entry = np.repeat(self.dish_of, self.per_word) * len(self.rooms) + room
         entries, self.entry_of = np.unique(entry, return_inverse=True)
         self.customers = np.bincount(self.entry_of, counts, minlength=len(entries)).astype(np.int64)
         self.dish, self.room = entries // len(self.rooms), entries % len(self.rooms)
+        # How many times more followers the chunks have than come here.
+        here = np.bincount(room, counts > 0, minlength=len(self.rooms))
+        self.scale = np.bincount(room_of, followers, minlength=len(self.rooms)) / np.maximum(here, 1)
+        self.scale_all = part["pairs"].sum() / max(here.sum(), 1)
 
-    def by_room(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.room, values, minlength=len(self.rooms))
-
-
-def _followers(dealt: DataFrame) -> DataFrame:
-    """How many words of each bucket follow each room; ``shared`` if one does so repeatedly."""
-
-    def count(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        b = _Bucket(part)
-        found = {"room": b.rooms.view(np.int64), "tables": b.by_room(b.customers > 0), "shared": b.by_room(b.customers > 1) > 0}
-        return pd.DataFrame(found).query("tables > 0").assign(bucket=key[0])
-
-    return dealt.groupBy("bucket").applyInPandas(count, "room long, tables double, shared boolean, bucket long")
 
-
-def _seated(dealt: DataFrame, opened: DataFrame, all_sent: float) -> DataFrame:
+def _seated(dealt: DataFrame) -> DataFrame:
     """What each chunk needs to know of its words, and a row of totals per bucket."""
 
-    def seat_bucket(key: tuple, part: pd.DataFrame, opened: pd.DataFrame) -> pd.DataFrame:
+    def seat_bucket(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         b = _Bucket(part)
-        # Only entries with several customers can have several tables.
-        whole = np.ones(len(b.rooms))
-        whole[np.searchsorted(b.rooms, opened["room"].to_numpy(np.int64).view(np.uint64))] = opened["tables"]
-        tables, sent = sample_tables(b.dish, b.customers, whole[b.room], all_sent, seed=int(key[0]))
+        tables, sent = sample_tables(b.dish, b.room, b.customers, b.scale, b.scale_all, seed=int(key[0]))
         seen = np.bincount(b.dish, b.customers, minlength=len(b.words)).astype(np.int64)
         seats = (b.customers - DISCOUNT * tables).astype(np.float32)
 
@@ -260,12 +259,12 @@ def _seated(dealt: DataFrame, opened: DataFrame, all_sent: float) -> DataFrame:
             {
                 "chunk": chunk,
                 "seats": packed_numbers(seats[b.entry_of[k:m]].view(np.uint32)),
-                "sent": sent[b.dish_of[i:j]].astype(np.float32).tobytes(),
-                "seen": seen[b.dish_of[i:j]].tobytes(),
+                "sent": packed_numbers(sent[b.dish_of[i:j]].astype(np.float32).view(np.uint32)),
+                "seen": packed_counts(seen[b.dish_of[i:j]]),
             }
             for chunk, i, j, k, m in zip(b.part["chunk"], at, at[1:], entry_at, entry_at[1:])
         ]
-        of_rooms = b.by_room(tables)
+        of_rooms = np.bincount(b.room, tables, minlength=len(b.rooms))
         rows.append(
             {
                 "rooms": b.rooms.view(np.int64)[of_rooms > 0],
@@ -279,7 +278,7 @@ def _seated(dealt: DataFrame, opened: DataFrame, all_sent: float) -> DataFrame:
         frame = pd.DataFrame(rows, columns=columns, dtype=object)
         return frame.where(frame.notna(), None).assign(bucket=key[0])
 
-    return dealt.groupBy("bucket").cogroup(opened.groupBy("bucket")).applyInPandas(
+    return dealt.groupBy("bucket").applyInPandas(
         seat_bucket,
         "chunk long, seats binary, sent binary, seen binary, rooms array<long>, tables array<float>,"
         " types long, trained long, all_sent double, bucket long",
@@ -306,7 +305,7 @@ def _tables_of_words(chunks: DataFrame, restaurants: DataFrame, bits: int) -> Da
         def of(data: bytes) -> bytes:
             words = unpacked_ascending(data)
             at = np.searchsorted(rooms[:-1], words)
-            return np.where(rooms[at] == words, tables[at], 0).astype(np.float32).tobytes()
+            return packed_numbers(np.where(rooms[at] == words, tables[at], 0).astype(np.float32).view(np.uint32))
 
         return pd.DataFrame({"chunk": asked["chunk"], "bucket": key[0], "opened": asked["words"].map(of)})
 
@@ -317,17 +316,6 @@ def _tables_of_words(chunks: DataFrame, restaurants: DataFrame, bits: int) -> Da
     )
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished work.
-
-    It does so when its JVM has collected their plans, which Python's
-    uncollected data frames still hold. These are let go in the background.
-    """
-    gc.collect()
-    time.sleep(2)
-    spark.sparkContext._jvm.System.gc()
-
-
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Log10 probability of every whole text under a model of those where ``learn`` holds.
 
@@ -341,13 +329,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     chunks = stored(_chunks(docs, learn), "chunks")
     tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     bits = max(1, (tokens // BUCKET_TOKENS).bit_length())
-    dealt = _dealt(chunks, bits)
-    with borrowed(_followers(dealt), "followers") as followers:
-        _free_shuffles(docs.sparkSession)
-        opened = followers.withColumn("tables", F.sum("tables").over(Window.partitionBy("room"))).where("shared")
-        all_sent = followers.agg(F.sum("tables")).first()[0] or 0.0
-        seated = stored(_seated(dealt, opened.select("bucket", "room", "tables"), all_sent), "seated")
-    _free_shuffles(docs.sparkSession)
+    seated = stored(_seated(_dealt(chunks, bits)), "seated")
     sums = seated.agg(*(F.sum(k).alias(k) for k in ("types", "trained", "all_sent"))).first()
     totals = {"types": float(sums["types"] or 0), "sent": sums["all_sent"] or 0.0}
     trained = sums["trained"] or 0
@@ -360,11 +342,10 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(chunk: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         row, replies = chunk.iloc[0], replies.sort_values("bucket")
-        opened = np.frombuffer(b"".join(replies["opened"].dropna()), np.float32)
-        replies = replies[replies["seats"].notna()]
-        seats = np.concatenate([*map(unpacked_numbers, replies["seats"])]).view(np.float32)
-        sent = np.frombuffer(b"".join(replies["sent"]), np.float32)
-        seen = np.frombuffer(b"".join(replies["seen"]), np.int64)
+        opened, seats, sent = (
+            np.concatenate([*map(unpacked_numbers, replies[k].dropna())]).view(np.float32) for k in ("opened", "seats", "sent")
+        )
+        seen = np.concatenate([*map(unpacked_counts, replies["seen"].dropna())])
         per_word, before, tokens = word_pairs(unpacked_numbers(row["places"]))
         word = np.repeat(np.arange(len(seen)), per_word)
         by_entry = [

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,24 +25,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def borrowed(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """A table as :func:`stored` makes it, whose files are deleted afterwards.
-
-    For large tables that only the next step reads; what that step gives must be
-    written before the end.
-    """
-    spark, schema = df.sparkSession, df.schema
-    path = new_work_path(spark, name)
-    try:
-        df.write.parquet(path)
-        del df  # Spark keeps the shuffle files of a plan that is still in use
-        yield spark.read.schema(schema).parquet(path)
-    finally:
-        place = spark._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
-
-
 def fold(column: str, folds: int) -> Column:
     """Remainder of the CRC-32 of the column as text; a null counts as empty text."""
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -57,15 +36,23 @@ def packed_numbers(numbers: np.ndarray) -> bytes:
     return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers, all low bytes first, then the next ones."""
+    return zstandard.compress(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
 def packed_ascending(numbers: np.ndarray) -> bytes:
     """Compressed ascending 64-bit numbers, as the steps between them."""
-    steps = np.diff(numbers, prepend=np.zeros(1, np.uint64)).astype("<u8")
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return packed_counts(np.diff(numbers, prepend=np.zeros(1, np.uint64)))
 
 
 def unpacked_ascending(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+    return np.cumsum(unpacked_counts(data).view(np.uint64), dtype=np.uint64)
 
 
 def unpacked_numbers(data: bytes) -> np.ndarray:

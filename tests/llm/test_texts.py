@@ -170,8 +170,7 @@ def test_word_probabilities_sum_to_one():
     size = len(words)
     per_word, room, tokens_at = language_model.word_pairs(places)
     dish, customers = np.repeat(np.arange(size), per_word), np.bincount(tokens_at)
-    opened = np.bincount(room, minlength=size)
-    tables, sent = language_model.sample_tables(dish, customers, opened[room], opened.sum(), 0)
+    tables, sent = language_model.sample_tables(dish, room, customers, np.ones(size), 1.0, 0)
     totals = {"types": float(size), "sent": sent.sum()}
     for one in (int(room[0]), size):
         own = room == one
@@ -182,6 +181,44 @@ def test_word_probabilities_sum_to_one():
         assert known.sum() + new[0] == pytest.approx(1)
 
 
+def plain_tables(dish, room, customers, sweeps, rng):
+    """Mean tables of every entry when each customer gets up and sits down again in turn."""
+    m = language_model
+    sizes = [[int(c)] for c in customers]  # customers at each table
+    opened, sent = collections.Counter(room), collections.Counter(dish)
+    mean = np.zeros(len(dish))
+    for sweep in range(2 * sweeps):
+        for e, (d, r) in enumerate(zip(dish, room)):
+            for _ in range(customers[e] if customers[e] > 1 else 0):
+                left = rng.choice(len(sizes[e]), p=np.array(sizes[e]) / customers[e])
+                sizes[e][left] -= 1
+                if not sizes[e][left]:
+                    del sizes[e][left]
+                    opened[r], sent[d] = opened[r] - 1, sent[d] - 1
+                parent = (max(sent[d], 1) - m.ROOT_DISCOUNT) / (m.ROOT_STRENGTH + sum(sent.values()))
+                weight = [n - m.DISCOUNT for n in sizes[e]] + [(m.STRENGTH + m.DISCOUNT * opened[r]) * parent]
+                at = rng.choice(len(weight), p=np.array(weight) / sum(weight))
+                if at == len(sizes[e]):
+                    sizes[e].append(0)
+                    opened[r], sent[d] = opened[r] + 1, sent[d] + 1
+                sizes[e][at] += 1
+        if sweep >= sweeps:
+            mean += np.array([len(x) for x in sizes]) / sweeps
+    return mean
+
+
+def test_tables_agree_with_a_plain_sampler():
+    rng = np.random.default_rng(5)
+    words = rng.zipf(1.5, 1500) % 60
+    pairs, customers = np.unique(words[1:] * 60 + words[:-1], return_counts=True)
+    dish, room = pairs // 60, pairs % 60
+    plain = plain_tables(dish, room, customers, 15, rng)
+    runs = [language_model.sample_tables(dish, room, customers, np.ones(60), 1.0, seed)[0] for seed in range(10)]
+    found = np.mean(runs, axis=0)
+    assert found.sum() == pytest.approx(plain.sum(), rel=0.1)
+    assert np.corrcoef(found, plain)[0, 1] > 0.95
+
+
 def test_every_preceding_word_has_its_own_followers(spark):
     # Words whose hashes end alike.
     alike = [w for w in (f"w{i}" for i in range(9000)) if xxhash.xxh64_intdigest(w) % 256 == 7][:20]
