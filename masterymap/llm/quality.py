@@ -1,12 +1,12 @@
 """Quality classifier: labelled neighbours vote in a latent-semantic space.
 
 The form of a text tells junk from prose in any language: runs of symbols,
-shouted words, table debris, stuttered words. Each text is described by how
-often each word shape occurs, weighted by inverse document frequency, and
-projected onto the leading singular vectors of a labelled sample. The
-projected sample is small and is broadcast with the tasks; every document is compared
-with all of it in blocks, and its nearest neighbours vote with their labels,
-weighted by cosine.
+shouted words, table debris, stuttered words. Its words tell random letters
+from sentences. Each text is described by how often each word shape and each
+word occurs, weighted by inverse document frequency, and projected onto the
+leading singular vectors of a labelled sample. The projected sample is small and
+is broadcast with the tasks; every document is compared with all of it in blocks,
+and its nearest neighbours vote with their labels, weighted by cosine.
 """
 
 from __future__ import annotations
@@ -24,18 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-TERMS = 1024  # slots of the term vector; slot 0 counts repeated words
-PIECE = 12  # characters of a word shape that are counted together
+SHAPES = 1024  # slots of word shapes; slot 0 counts repeated words
+TERMS = 2 * SHAPES  # slots of the term vector: the second half counts words
+PIECE = 12  # characters of a word or its shape that are counted together
 NEIGHBOURS = 25
 BLOCK = 512  # documents compared with the sample at once
 CACHED_WORDS = 400_000
 REPEATS_WEIGHT = 3.0  # repeated words are one slot against many word shapes
+WORDS_WEIGHT = 0.5  # far more slots of words than of shapes are in use
 
 _RUNS = [
     (re.compile(r"[^\W\d_]+"), lambda m: _letters(m.group())),
     (re.compile(r"\d+"), "0"),
     (re.compile(r"(\W)\1+"), r"\1\1"),
 ]
+_MARKS = re.compile(r"[\W_]+")
 
 
 def _letters(run: str) -> str:
@@ -56,25 +59,30 @@ def word_shape(word: str) -> str:
     return word
 
 
+def _hashed(text: str, slots: int) -> list[int]:
+    """A slot for every ``PIECE`` characters."""
+    pieces = (text[i : i + PIECE] for i in range(0, len(text), PIECE))
+    return [zlib.crc32(p.encode("utf-8", "replace")) % slots for p in pieces]
+
+
 class _Slots(dict):
     """Slots of each word met, worked out once per distinct word.
 
-    A long shape, such as a line of a language without spaces, has one slot
-    for every ``PIECE`` characters.
+    One is for its shape, one for its letters and digits whatever their case.
+    A long word, such as a line of a language without spaces, has several.
     """
 
     def __missing__(self, word: str) -> list[int]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        shape = word_shape(word)
-        pieces = (shape[i : i + PIECE] for i in range(0, len(shape), PIECE))
-        slots = [1 + zlib.crc32(p.encode("utf-8", "replace")) % (TERMS - 1) for p in pieces]
+        slots = [1 + s for s in _hashed(word_shape(word), SHAPES - 1)]
+        slots += [SHAPES + s for s in _hashed(_MARKS.sub("", word).lower(), SHAPES)]
         self[word] = slots
         return slots
 
 
 def term_counts(text: str | None, slots: _Slots) -> np.ndarray:
-    """How often each slot's word shape occurs in the whole text."""
+    """How often each slot's word shapes and words occur in the whole text."""
     words = (text or "").split()
     found = np.fromiter(chain.from_iterable(map(slots.__getitem__, words)), np.int64)
     counts = np.bincount(found, minlength=TERMS).astype(np.float32)
@@ -123,6 +131,7 @@ def fit_neighbours(
         )
     weights = (np.log((1 + n) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
     weights[0] *= REPEATS_WEIGHT
+    weights[SHAPES:] *= WORDS_WEIGHT
     terms = np.log1p(counts) * weights
     # The Gram matrix is TERMS x TERMS, however many texts are labelled.
     _, axes = np.linalg.eigh(terms.T @ terms)
