@@ -216,7 +216,8 @@ def without_near_duplicates(
     Rows are told apart by id and text, so repeated ids with different texts
     stay apart and repeated rows fall together.
     """
-    key = F.xxhash64(docs["doc_id"], docs["text"])
+    # Two hashes of 64 bits, since one alone is equal for some pairs of billions of rows.
+    key = F.struct(F.xxhash64(docs["doc_id"], docs["text"]), F.xxhash64(docs["text"], docs["doc_id"]))
     groups = near_duplicates(
         docs.select(key.alias("doc_id"), docs["text"]), shingle, max_bits, crowd
     )
