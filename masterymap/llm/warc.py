@@ -244,6 +244,12 @@ def _page_rows(rows: list[dict]) -> pd.DataFrame:
 
 
 def archive_folder(spark: SparkSession) -> str:
-    """A new folder for archives below the shared one."""
-    path = new_work_path(spark, "archives")
-    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+    """A new folder for archives below the shared one.
+
+    The address is full: a path without a scheme lies in Spark's default file
+    system, which need not be the disk of the machine that writes.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(new_work_path(spark, "archives"))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = files.makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"

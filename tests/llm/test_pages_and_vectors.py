@@ -93,3 +93,16 @@ def test_an_empty_vector_takes_no_part(spark):
     vectors = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     got = topk.top_inner_products(vectors, vectors["vec_id"] % 20 == 0, k=3).collect()
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(0, 1, 2, 64 * 32 + 128 * 32)]
+
+
+def test_archives_lie_in_the_default_file_system(spark):
+    from masterymap.llm.warc import archive_folder
+
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    assert archive_folder(spark).startswith("file:///")
+    before = hadoop.get("fs.defaultFS")
+    try:
+        hadoop.set("fs.defaultFS", "hdfs://127.0.0.1:9")  # only named, never asked
+        assert archive_folder(spark).startswith("hdfs://127.0.0.1:9/")
+    finally:
+        hadoop.set("fs.defaultFS", before)
