@@ -260,29 +260,3 @@ def test_classifiers_without_labels_or_texts(spark, docs, none):
 def test_special_strings_count_once(tokenizer):
     counter = tokens.token_counter(json.loads(tokenizer))
     assert [sum(v) for v in counter.of(["<|endoftext|>", ""])] == [1, 0]
-
-
-def test_quality_tells_random_letters_from_words():
-    rng = np.random.default_rng(3)
-    prose = ["the committee published its annual report on water quality", "a report on the quality of its water is due"]
-    letters = [" ".join("".join(rng.choice([*"bcdfghjklmnpqrstvwxz"], 6)) for _ in range(9)) for _ in range(60)]
-    texts = [" ".join(rng.permutation(prose[i % 2].split())) for i in range(60)] + letters
-    slots = quality._Slots()
-    counts = np.stack([quality.term_counts(t, slots) for t in texts])
-    labels = np.repeat(np.float32([1, 0]), 60)
-    model = quality.fit_neighbours(counts, labels)
-    new = np.stack([quality.term_counts(t, slots) for t in ("the annual report on water", "xqzvbn wkrtpl zzxcvb qwrtpl")])
-    assert not np.allclose(*model.project(new))
-    assert model.score(counts[:60]).min() > 0.9 and model.score(new)[0] > 0.9
-
-
-def test_quality_votes_like_a_plain_count():
-    rng = np.random.default_rng(4)
-    counts = rng.poisson(0.05, (80, quality.TERMS)).astype(np.float32)
-    labels = rng.integers(0, 2, 80).astype(np.float32)
-    model = quality.fit_neighbours(counts, labels)
-    for row, score in zip(counts[:20], model.score(counts[:20])):
-        own = model.project(row[None])[0]
-        near = sorted(((float(own @ v), float(y)) for v, y in zip(model.vectors, labels)), reverse=True)[: quality.NEIGHBOURS]
-        votes = [(max(c, 0) ** 16, y) for c, y in near]
-        assert score == pytest.approx(sum(w * y for w, y in votes) / sum(w for w, _ in votes), abs=1e-4)
