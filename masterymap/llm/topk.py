@@ -4,8 +4,8 @@ A shard's vectors are split in two again and again, and each part is wrapped
 in a ball. No vector of a ball can have a larger inner product with a query
 than the centre's plus the ball's radius times the query's length. Balls are
 visited by that bound, and skipped for all queries that already have k better
-scores. The shards of a task share those scores, so each one starts where the
-last one left off.
+scores. A task builds the trees of its shards once; blocks of queries then pass
+through them, the most promising shard first, and carry their kth scores along.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from masterymap.llm.tables import stored
 
 LEAF = 128  # vectors in a leaf
-SHARD = 8192  # vectors in a shard
+SHARD = 4096  # vectors in a shard
 BLOCK = 1024  # queries searched together
-LANES = 8  # groups of shards that a block of queries visits at the same time
+TOGETHER = 32  # most shards whose trees a task holds at once
 
 
 @dataclass
@@ -97,12 +97,15 @@ def search(
 
 
 def _packed(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows (vec_id, vector) gathered into rows (number, ids, vectors) of ``size`` vectors."""
+    """Rows (vec_id, vector) gathered into rows (number, ids, vectors) of about ``size`` vectors.
+
+    Vectors of different lengths never share a row.
+    """
     groups = max(1, -(-rows.count() // size))
     return stored(
         rows.withColumn("number", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
         .withColumn("number", F.col("number").cast("int"))
-        .groupBy("number")
+        .groupBy("number", F.size("vector").alias("length"))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
         .select("number", F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("vectors")),
         name,
@@ -112,44 +115,49 @@ def _packed(rows: DataFrame, size: int, name: str) -> DataFrame:
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score) of the k largest integer inner products.
 
-    ``vectors`` has vec_id and vector (array of long, all of one length). Each
-    row for which ``is_query`` holds is compared with every row but those of
-    its own id; equal scores go to the smaller vec_id. Queries without other
-    vectors give no rows. Every block of queries meets every shard, in lanes
-    of shards whose results are merged at the end. Rows with a null id or
-    vector take no part; a query id that repeats is searched once.
+    ``vectors`` has vec_id and vector (array of long). Each row for which
+    ``is_query`` holds is compared with every row of the same length but those
+    of its own id; equal scores go to the smaller vec_id. Queries without other
+    vectors give no rows. Shards stay where they are dealt, and every block of
+    queries travels to every group of them; the k best of each group are merged
+    at the end. Rows with a null id or a null or empty vector take no part; a
+    query id that repeats is searched once.
     """
-    rows = stored(vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector", is_query.alias("asks")), "vectors")
+    rows = stored(
+        vectors.where("vec_id is not null and size(vector) > 0").select("vec_id", "vector", is_query.alias("asks")),
+        "vectors",
+    )
     shards = _packed(rows.select("vec_id", "vector"), SHARD, "shards")
     asked = rows.where("asks").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    blocks = _packed(asked, BLOCK, "blocks").select(F.col("number").alias("block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    count = blocks.count()
-    result = "query_id long, vec_id long, score long"
+    blocks = _packed(asked, BLOCK, "blocks")
+    # Enough groups for all cores, and for no task to hold too many trees.
+    count = shards.count()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    groups = max(1, min(count, max(cores, -(-count // TOGETHER))))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, best, own = None, None, None
+        group, trees = None, []
         for batch in batches:
             for row in batch.itertuples(index=False):
-                if (row.block, row.lane) != block:
-                    if best is not None:
-                        yield _found(own, best)
-                    block, own = (row.block, row.lane), np.array(row.query_ids)
-                    queries = np.array(row.queries, np.float64).reshape(len(own), -1)
-                    best = Best(len(own), k)
                 ids = np.array(row.ids)
-                shard = np.array(row.vectors, np.float64).reshape(len(ids), -1)
-                search(ball_tree(shard), shard, ids, queries, own, best)
-        if best is not None:
-            yield _found(own, best)
+                own = np.array(row.vectors, np.float64).reshape(len(ids), -1)
+                if row.group != group:
+                    group, trees = row.group, []
+                if row.asks:
+                    yield _found(ids, _best_of(trees, own, ids, k))
+                else:
+                    trees.append((ball_tree(own), own, ids))
 
-    lanes = F.col("number") % LANES
     met = (
-        shards.withColumn("lane", lanes)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0)))))
-        .join(blocks, "block")
-        .repartition(max(1, count * LANES), "block", "lane")
-        .sortWithinPartitions("block", "lane", "number")
-        .mapInPandas(find, result)
+        shards.select((F.col("number") % groups).alias("group"), F.lit(False).alias("asks"), "ids", "vectors")
+        .unionByName(
+            blocks.select(
+                F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(True).alias("asks"), "ids", "vectors"
+            )
+        )
+        .repartition(groups, "group")
+        .sortWithinPartitions("group", "asks")
+        .mapInPandas(find, "query_id long, vec_id long, score long")
     )
     ranked = met.groupBy("query_id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k).alias("top")
@@ -159,6 +167,16 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     )
 
 
+def _best_of(trees: list[tuple], queries: np.ndarray, own: np.ndarray, k: int) -> Best:
+    """The k best of all trees for each query, the tree with the highest bound first."""
+    best, length = Best(len(own), k), np.linalg.norm(queries, axis=1).mean()
+    alike = [t for t in trees if t[1].shape[1] == queries.shape[1]]
+    middle = queries.mean(axis=0)
+    for tree, vectors, ids in sorted(alike, key=lambda t: -(middle @ t[0].centre + t[0].radius * length)):
+        search(tree, vectors, ids, queries, own, best)
+    return best
+
+
 def _found(own: np.ndarray, best: Best) -> pd.DataFrame:
     real = np.isfinite(best.scores)
     return pd.DataFrame(

@@ -51,8 +51,9 @@ def _vectors():
 ODD = [(900, None, 1), (901, [0.0] * 8, 1), (902, [float("nan")] * 8, 1), (903, [None] * 8, 1), (904, [1.0] * 8, None)]
 
 
-def test_top_inner_products_match_all_products(spark, monkeypatch):
-    monkeypatch.setattr(topk, "SHARD", 50)
+@pytest.mark.parametrize("shard", [50, 5])
+def test_top_inner_products_match_all_products(spark, monkeypatch, shard):
+    monkeypatch.setattr(topk, "SHARD", shard)
     monkeypatch.setattr(topk, "BLOCK", 7)
     rows = _vectors() + [(950, [0.5] * 8, 0), (951, [0.5] * 8, 0)]
     frame = spark.createDataFrame(rows + ODD[:1] + ODD[2:4], "vec_id long, embedding array<float>, label int")
@@ -88,8 +89,8 @@ def test_near_vectors_match_all_cosines(spark, monkeypatch, cell):
     assert vector_groups.near_vectors(frame.where("false")).count() == 0
 
 
-def test_an_empty_vector_takes_no_part(spark):
-    rows = [(0, [1.0, 2.0]), (1, []), (2, [0.5, 0.5]), (20, None)]
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(0, [1.0, 2.0]), (1, []), (2, [0.5, 0.5]), (3, [9.0]), (20, None), (40, [])]
     vectors = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     got = topk.top_inner_products(vectors, vectors["vec_id"] % 20 == 0, k=3).collect()
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(0, 1, 2, 64 * 32 + 128 * 32)]
