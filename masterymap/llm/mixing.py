@@ -122,7 +122,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFr
     )
 
     def decide(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["size", "row_key"], ascending=[False, True], kind="stable")
+        part = part.sort_values(["size", "row_key", "doc_id"], ascending=[False, True, True])
         words, target = int(part["source_size"].iloc[0]), float(part["target"].iloc[0])
         rate = min(target / words, MAX_REPEATS) if words else 0.0
         wanted = rate * part["rows"].to_numpy()
@@ -163,15 +163,18 @@ def taken_words(mix: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, columns unchanged."""
-    wanted = mix.where("copies > 0").select(F.col("row_key").alias("key"), "copies")
+    """The rows of ``docs`` as often as the mix takes them, columns unchanged.
+
+    Rows are told apart by id and hash, so different documents never stand for each other.
+    """
+    wanted = mix.where("copies > 0").select("row_key", "doc_id", "copies")
     # The whole row travels as one column, so no name of its own can clash.
     rows = docs.select(
-        F.struct(*(docs[c] for c in docs.columns)).alias("row"), row_key(docs).alias("key")
+        F.struct(*(docs[c] for c in docs.columns)).alias("row"), row_key(docs).alias("key"), docs["doc_id"].alias("id")
     )
     return (
-        rows.join(wanted, "key")
-        .dropDuplicates(["key"])
+        rows.join(wanted, (F.col("key") == F.col("row_key")) & F.col("id").eqNullSafe(F.col("doc_id")))
+        .dropDuplicates(["key", "id"])
         .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
         .select("row.*")
     )

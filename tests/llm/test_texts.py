@@ -149,6 +149,48 @@ def test_mix_gives_a_row_for_each_document(docs, none):
     assert mixing.taken_words(mixing.mix_sources(none)).count() == 0
 
 
+def test_documents_with_equal_hashes_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "row_key", lambda docs: F.xxhash64(F.lit(1)))
+    rows = [(i, f"made up text {i}", "a") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(docs, mixing.mix_sources(docs))
+    assert sorted(map(tuple, mixed.collect())) == rows
+
+
+def test_neighbours_vote_like_a_plain_search():
+    rng = np.random.default_rng(5)
+    counts = rng.poisson(0.05, (300, quality.TERMS)).astype(np.float32)
+    labels = rng.integers(0, 2, 200).astype(np.float32)
+    model = quality.fit_neighbours(counts[:200], labels, dimensions=12)
+    latent = [(np.log1p(c) * model.weights) @ model.axes for c in counts]
+    for row, score in zip(latent[200:], model.score(counts[200:])):
+        near = sorted(
+            ((float(row @ other / np.linalg.norm(row) / np.linalg.norm(other)), label) for other, label in zip(latent[:200], labels)),
+            reverse=True,
+        )[: quality.NEIGHBOURS]
+        votes = [max(c, 0) ** 16 for c, _ in near]
+        assert score == pytest.approx(sum(v * x for v, (_, x) in zip(votes, near)) / sum(votes), abs=1e-3)
+
+
+def test_pieces_go_where_the_squares_become_smallest():
+    lengths = np.random.default_rng(2).integers(1, 30, 400)
+    sequence, offset = packing._place(lengths, 30, packing._cheapest)
+    room = []  # left in every sequence
+    for n, at, start in zip(lengths.tolist(), sequence.tolist(), offset.tolist()):
+        choices = [squares_after(room, i, n) for i, gap in enumerate(room) if gap >= n]
+        choices.append(squares_after([*room, 30], len(room), n))
+        if at == len(room):
+            room.append(30)
+        assert squares_after(room, at, n) == min(choices) and start == 30 - room[at]
+        room[at] -= n
+
+
+def squares_after(room, at, n):
+    """Sum of the squared counts of sequences per gap once ``n`` more lies in one of them."""
+    after = [gap - n * (i == at) for i, gap in enumerate(room)]
+    return sum(c * c for gap, c in collections.Counter(after).items() if gap)
+
+
 def test_language_model(docs, none):
     learn = F.coalesce(F.col("doc_id"), F.lit(0)) % 4 != 3
     got = language_model.score_texts(docs, learn).collect()
