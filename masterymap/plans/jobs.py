@@ -47,8 +47,9 @@ def compute_weak_points(
     questions: DataFrame, lines: DataFrame, threshold: float = mastery.DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Weak points of every learner from a catalog and raw activity lines."""
-    answers = activity.parse_activity(lines)
-    return mastery.weak_points(activity.scored_sums(answers, questions), threshold)
+    return activity.by_learner(
+        lines, lambda answers: mastery.weak_points(activity.scored_sums(answers, questions), threshold)
+    )
 
 
 def weak_points_job(

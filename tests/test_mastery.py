@@ -111,3 +111,24 @@ def test_per_line_counts_against_brute_force(spark, questions):
     (r,) = mastery.per_line_counts(scored).collect()
     assert (r["n_finish"], r["n_wrong"], r["n_collect"]) == (4, 2, 1)
     assert r["wrong_rate"] == pytest.approx(2 / 7)
+
+
+def test_learners_are_reported_on_alike_together_or_spread(spark, questions):
+    # Made-up export lines: learner 7 has more lines than a task may hold.
+    lines = [("wrong", f"7_{i}_1,2", None) for i in range(5)] + [
+        ("finish", "7_a_1,1", None), ("wrong", "8_a_1", None), ("collect", "8_b_1,1", None),
+        ("wrong", "x_a_1", None), ("wrong", "9_a_1,,2", None),
+    ]
+    lines = spark.createDataFrame(lines, "kind string, line string, dumped_at timestamp_ntz")
+
+    def rates(answers):
+        return mastery.point_rates(activity.scored_answers(answers, questions))
+
+    expected = sorted(rates(activity.parse_activity(lines)).collect())
+    assert {r["user_id"] for r in expected} == {7, 8}
+    together = activity.by_learner(lines, rates)
+    assert sorted(together.collect()) == expected
+    assert sorted(activity.by_learner(lines, rates, task_lines=3).collect()) == expected
+    # Only the lines travel, not the answers or their counts.
+    plan = together._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
