@@ -1,7 +1,7 @@
 """Streaming jobs over activity exports that keep receiving files.
 
-Progress (source offsets and aggregation state) lives in the checkpoint
-folder, so a restart after a stop resumes where the last committed batch
+Progress (source offsets and the state of the export totals) lives in the
+checkpoint folder, counts per learner-point in the results folder, so a restart after a stop resumes where the last committed batch
 ended: no line is lost or counted twice. Late lines need no watermark:
 counts are kept per learner-point or per export day for as long as the
 job runs, so a line counts wherever it belongs, however late it arrives.
@@ -21,11 +21,15 @@ from masterymap.operators.activity import POINT_KEY
 from masterymap.operators.catalog import question_points
 from masterymap.operators.cells import CELL, GRASP_TABLE, latest_versions, rate_cells
 from masterymap.operators.joins import bounded_lookup
-from masterymap.sources.activity import read_activity_stream
+from masterymap.sources.activity import KINDS, read_activity_stream
 from masterymap.sources.store import CELL_SCHEMA, read_cells, write_cells
 from masterymap.streaming.sink import batch_writer, prepare_results, read_current
 
 TOTALS_KEY = ("kind", "day")
+RATED_SCHEMA = (
+    "user_id int, subject int, year int, area int, point_id int, n_finish bigint,"
+    " n_wrong bigint, n_collect bigint, wrong_rate double, is_weak boolean"
+)
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: str, sink) -> StreamingQuery:
@@ -42,6 +46,33 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: str, sink) -> Str
     return writer.start()
 
 
+def _counts(scored: DataFrame) -> DataFrame:
+    return scored.groupBy(*POINT_KEY).agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS)
+    )
+
+
+def _added(counts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``counts`` with what the same learner-points counted before."""
+    before = earlier.select(*POINT_KEY, F.struct(*(f"n_{kind}" for kind in KINDS)).alias("before"))
+    return counts.join(before, list(POINT_KEY), "left").select(
+        *POINT_KEY,
+        *(
+            (F.col(f"n_{k}") + F.coalesce(F.col(f"before.n_{k}"), F.lit(0))).alias(f"n_{k}")
+            for k in KINDS
+        ),
+    )
+
+
+def _rated(counts: DataFrame, threshold: float) -> DataFrame:
+    rate = mastery.wrong_rate(F.col("n_finish"), F.col("n_wrong"), F.col("n_collect"))
+    return counts.withColumn("wrong_rate", rate).withColumn(
+        "is_weak",
+        ((F.col("n_finish") + F.col("n_wrong")) > 0)
+        & F.coalesce(F.col("wrong_rate") > F.lit(float(threshold)), F.lit(False)),
+    )
+
+
 def start_weak_points_stream(
     spark: SparkSession,
     questions: DataFrame,
@@ -59,8 +90,8 @@ def start_weak_points_stream(
 
     Two queries share the source: one appends malformed lines to the
     quarantine as they arrive (Spark's file sink commits each batch once);
-    the other keeps per learner-point counts in its state and upserts the
-    changed learner-points with their rate and weak flag. A point whose
+    the other adds each batch's counts to those in the results of earlier batches
+    and upserts the changed learner-points with their rate and weak flag. A point whose
     rate falls to the threshold or below is written with ``is_weak`` false,
     which removes it from :func:`current_weak_points`.
 
@@ -86,31 +117,8 @@ def start_weak_points_stream(
         else quarantine.trigger(processingTime=trigger)
     ).start()
 
-    answers = activity.explode_ids(parsed, ("kind", "user_id"))
     lookup = bounded_lookup(question_points(questions), "question_id")
-    counts = (
-        answers.join(lookup, "question_id", "inner")
-        .groupBy(*POINT_KEY)
-        .agg(
-            F.count_if(F.col("kind") == "finish").alias("n_finish"),
-            F.count_if(F.col("kind") == "wrong").alias("n_wrong"),
-            F.count_if(F.col("kind") == "collect").alias("n_collect"),
-        )
-    )
-    rated = counts.select(
-        *POINT_KEY,
-        "n_finish",
-        "n_wrong",
-        "n_collect",
-        mastery.wrong_rate(
-            F.col("n_finish"), F.col("n_wrong"), F.col("n_collect")
-        ).alias("wrong_rate"),
-    ).withColumn(
-        "is_weak",
-        ((F.col("n_finish") + F.col("n_wrong")) > 0)
-        & F.coalesce(F.col("wrong_rate") > F.lit(float(threshold)), F.lit(False)),
-    )
-    prepare_results(results_path, rated)
+    prepare_results(results_path, spark.createDataFrame([], RATED_SCHEMA))
     publish = None
     if store_path:
         write_cells(spark.createDataFrame([], CELL_SCHEMA), store_path)  # readable from the start
@@ -119,9 +127,18 @@ def start_weak_points_stream(
             grasp = read_cells(batch.sparkSession, store_path, GRASP_TABLE)
             write_cells(point_changes(batch, grasp, time.time_ns() // 1_000_000), store_path)
 
-    rates = _start(
-        rated, "weak_points_stream", f"{root}/rates", trigger, batch_writer(results_path, publish)
-    )
+    write = batch_writer(results_path, publish)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = activity.by_learner(
+            batch, lambda answers: _counts(answers.join(lookup, "question_id"))
+        )
+        if batch_id > 0:
+            earlier = read_current(batch.sparkSession, results_path, POINT_KEY, batch_id)
+            counts = _added(counts, earlier)
+        write(_rated(counts, threshold), batch_id)
+
+    rates = _start(lines, "weak_points_stream", f"{root}/rates", trigger, update)
     return [quarantine, rates]
 
 
@@ -136,6 +153,8 @@ def point_changes(rated: DataFrame, grasp: DataFrame, now: int) -> DataFrame:
     rate = F.when(F.col("is_weak"), F.col("wrong_rate"))
     fresh = rate_cells(rated.withColumn("wrong_rate", rate), now).drop("version")
     learners = fresh.select("table_name", "row_key").distinct()
+    if grasp.isEmpty():
+        return fresh.where(F.col("value").isNotNull()).select(*CELL, "value", F.lit(now).alias("version"))
     stored = latest_versions(grasp.join(learners, ["table_name", "row_key"], "left_semi"), 1).select(
         *CELL, F.col("value").alias("stored"), F.col("version").alias("stored_version")
     )

@@ -39,9 +39,13 @@ def prepare_results(path: str, rows: DataFrame) -> None:
     empty.write.mode("ignore").parquet(f"{path.rstrip('/')}/batch_id=-1")
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every key over all written batches."""
+def read_current(
+    spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """The newest row of every key over all written batches, or those ``before`` one."""
     rows = spark.read.parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     newest = rows.groupBy(*keys).agg(
         F.max(F.struct("batch_id", *values)).alias("newest")
