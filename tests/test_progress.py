@@ -39,3 +39,23 @@ def test_a_repeated_question_multiplies_no_answers(spark):
         )
     ]
     assert rates[0] == rates[1] and len(rates[0]) == 2
+
+
+def test_lists_of_questions_take_no_part_in_ranking(spark):
+    weak = spark.createDataFrame(
+        [(7, 1, 5, 10, 0.5), (7, 1, 5, 11, 0.9), (7, 1, 5, 12, 0.7)],
+        "user_id int, subject int, area int, point_id int, wrong_rate double",
+    )
+    pairs = spark.createDataFrame(
+        [(1, 5, 10, 3), (1, 5, 10, 1), (1, 5, 10, 20), (1, 5, 11, 4), (1, 5, 12, 5)],
+        "subject int, area int, point_id int, question_id int",
+    )
+    answers = spark.createDataFrame(
+        [("wrong", 7, 3), ("wrong", 7, 4), ("collect", 7, 5)],
+        "kind string, user_id int, question_id int",
+    )
+    found = progress.unseen_questions(weak, pairs, answers)
+    rows = found.select("point_id", "point_rank", "questions", "n_questions").collect()
+    assert sorted(map(tuple, rows)) == [(10, 2, "1,20", 2), (12, 1, "5", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_except" in plan and "array_except" not in plan[plan.index("Window"):]
