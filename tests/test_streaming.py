@@ -69,6 +69,8 @@ def test_restart_resumes_without_loss_or_double_count(spark, tmp_path):
     # The point of learner 7 fell to 2/9 after the second files: no longer weak.
     assert (7, 100) not in {(r["user_id"], r["point_id"]) for r in stream.collect()}
     assert spark.read.parquet(quarantine).count() == 1
+    # Counts live in the results; the stream holds no learner-points in its state.
+    assert not (tmp_path / "cp" / "rates" / "state").exists()
 
     store = str(tmp_path / "store")
     activity_streams.publish_weak_points(spark, results, store, 5)
