@@ -1,79 +1,80 @@
-"""Near-duplicate vectors by an exact range join in cells around pivots.
-
-Vectors of unit length with cosine of at least ``least`` lie within a fixed
-distance r of each other. Every vector lives in the cell of its nearest pivot.
-By the triangle inequality, a near vector of another cell can only exist if
-that cell's pivot is at most 2r farther away, so the vector visits just those
-cells, and each cell is then joined on its own. Large cells are cut into
-blocks that meet in pairs. Equal vectors are compared once for all.
+"""Near-duplicate vectors by an exact join of blocks.
+
+The vectors of a label are dealt into blocks, and every two blocks meet in one
+task. A product in single precision tells which pairs are clearly near or
+clearly not; the few in between are decided in double precision. Equal vectors
+are compared once for all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from masterymap.llm.components import connected_components
 from masterymap.llm.tables import stored
 
-CELL = 4096  # vectors of a cell compared in one task
-MAX_PIVOTS = 256
-STRIPE = 512  # rows of a comparison held in memory
+CELL = 16_384  # vectors of a block at most
+ROOM = 1 << 22  # components of a block at most
+STRIPE = 128  # rows of a comparison held in memory
+
+
+def _near_pairs(left: np.ndarray, right: np.ndarray, least: float, same: bool):
+    """Places in ``left`` and ``right`` of pairs with a cosine of at least ``least``.
+
+    Comes in stripes of ``left``. With ``same`` both are one block, and each pair
+    comes once.
+    """
+    norms = [np.linalg.norm(x, axis=1) for x in (left, right)]
+    units = [(x / n[:, None]).astype(np.float32) for x, n in zip((left, right), norms)]
+    # More than single precision can be off by.
+    margin = (left.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    for start in range(0, len(left), STRIPE):
+        skip = start if same else 0
+        cosines = units[0][start : start + STRIPE] @ units[1][skip:].T
+        at = np.flatnonzero(cosines >= least - margin)
+        i, j = np.divmod(at, cosines.shape[1])
+        close = np.flatnonzero(cosines.ravel()[at] < least + margin)
+        i, j = i + start, j + skip
+        keep = i < j if same else np.ones(len(i), bool)
+        for part in np.array_split(close, len(close) * left.shape[1] // ROOM + 1):
+            a, b = i[part], j[part]
+            exact = np.einsum("ij,ij->i", left[a], right[b])
+            keep[part] &= exact >= least * norms[0][a] * norms[1][b]
+        yield i[keep], j[keep]
+
+
+def _join(place: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``place``, the first member of each one's group, after joining ``i`` to ``j``."""
+    while True:
+        a, b = place[i], place[j]
+        apart = a != b
+        if not apart.any():
+            return place
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(place, np.maximum(a, b), np.minimum(a, b))
+        while (place[place] != place).any():
+            place = place[place]
 
 
 def near_and_joined(
-    left: np.ndarray, right: np.ndarray, allowed, weights: np.ndarray, least: float
+    left: np.ndarray, right: np.ndarray | None, weights: np.ndarray, least: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Links of the vectors ``[left, right]`` across the two blocks.
+    """Links of the vectors ``[left, right]`` across two blocks, or within ``left`` alone.
 
     Returns for each vector the weights of those it is linked to, added up,
     and the place of the first vector it is joined to, over links or directly.
-    ``allowed(i, j)`` says which rows of ``left`` and ``right`` may link.
     """
-    n, m = len(left), len(right)
-    norms = [np.linalg.norm(x, axis=1) for x in (left, right)]
-    stripes = [slice(i, min(i + STRIPE, n)) for i in range(0, n, STRIPE)]
-    near = [
-        (left[s] @ right.T >= least * norms[0][s, None] * norms[1]) & allowed(s) for s in stripes
-    ]
-    links = np.zeros(n + m, np.int64)
-    place = np.arange(n + m)
-    for s, hit in zip(stripes, near):
-        links[s] = hit @ weights[n:]
-        links[n:] += weights[s] @ hit
-    while True:  # the smallest place spreads over links until nothing changes
-        before = place.copy()
-        for s, hit in zip(stripes, near):
-            place[s] = np.minimum(place[s], np.where(hit, place[n:], n + m).min(axis=1, initial=n + m))
-            place[n:] = np.minimum(place[n:], np.where(hit, place[s, None], n + m).min(axis=0, initial=n + m))
-        if (before == place).all():
-            return links, place
-
-
-def _visited_cells(pivots: np.ndarray, reach: float):
-    """The home cell of each vector and the earlier cells that it visits."""
-
-    @pandas_udf("array<int>")
-    def cells(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for vectors in batches:
-            found = []
-            for x in vectors:
-                if len(x) != pivots.shape[1]:  # compared with its own length only
-                    found.append([0])
-                    continue
-                away = np.sqrt(np.maximum(2 - 2 * (pivots @ (x / np.linalg.norm(x))), 0))
-                home = int(away.argmin())
-                # The excess covers rounding.
-                near = np.flatnonzero(away[:home] <= away[home] + 2 * reach + 1e-9)
-                found.append([home, *near.tolist()])
-            yield pd.Series(found)
-
-    return cells
+    same = right is None
+    size, shift = len(weights), 0 if same else len(left)
+    links, place = np.zeros(size), np.arange(size)
+    for i, j in _near_pairs(left, left if same else right, least, same):
+        j = j + shift
+        links += np.bincount(i, weights[j], size) + np.bincount(j, weights[i], size)
+        place = _join(place, i, j)
+    return links.astype(np.int64), place
 
 
 def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
@@ -100,65 +101,45 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")),
         "classes",
     )
-    total = classes.count()
-    sample = (
-        classes.select("vector").orderBy(F.xxhash64("vector"), "vector")
-        .limit(min(MAX_PIVOTS, max(1, total // CELL))).collect()
-    )
-    width = max((len(r.vector) for r in sample), default=1)
-    pivots = np.array([r.vector for r in sample if len(r.vector) == width]).reshape(-1, width)
-    pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
-
-    cell = ["label", "width", "cell"]
-    members = classes.select(
-        "first", "copies", "vector", "label", F.size("vector").alias("width"),
-        F.posexplode(_visited_cells(pivots, float(np.sqrt(2 - 2 * least)))("vector")).alias("visit", "cell"),
+    group = ["label", "width"]
+    members = classes.withColumn("width", F.size("vector"))
+    most = F.least(F.lit(CELL), F.greatest(F.lit(1), F.floor(ROOM / F.col("width"))))
+    blocks = members.groupBy(*group).agg(F.count("*").alias("n")).select(
+        *group, F.ceil(F.col("n") / most).cast("int").alias("blocks")
     )
-    members = stored(members, "members")
-    blocks = members.groupBy(*cell).agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
     met = (
-        members.join(blocks, cell)
-        .withColumn("own", own)
+        members.join(blocks, group)
+        .withColumn("own", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("a", F.least("own", "other"))
-        .withColumn("b", F.greatest("own", "other"))
+        .select(
+            *group, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+            "own", "first", "copies", "vector",
+        )
     )
 
     def compare(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         a, b = key[-2:]
         part = part.sort_values("own", kind="stable")
-        cut = len(part) if a == b else int((part["own"] == a).sum())
         vectors = np.stack(part["vector"].to_list())
-        guest = part["visit"].to_numpy() > 0
-        copies, first = part["copies"].to_numpy(), part["first"].to_numpy()
-        if a == b:
-            # Both sides are the same block: each pair shows twice, so only
-            # the upper half counts, and no vector links to itself.
-            left = right = slice(0, cut)
-        else:
-            left, right = slice(0, cut), slice(cut, None)
-        order = np.arange(cut)
-
-        def allowed(stripe: slice) -> np.ndarray:
-            ok = ~(guest[left][stripe, None] & guest[right])
-            return ok & (order[stripe, None] < order) if a == b else ok
-
-        both = np.concatenate([np.arange(len(part))[left], np.arange(len(part))[right]])
-        links, place = near_and_joined(vectors[left], vectors[right], allowed, copies[both], least)
-        return pd.DataFrame({"first": first[both], "links": links, "joined": first[both][place]})
+        cut = int((part["own"] == a).sum())
+        first = part["first"].to_numpy()
+        links, place = near_and_joined(
+            vectors[:cut], None if a == b else vectors[cut:], part["copies"].to_numpy(), least
+        )
+        found = pd.DataFrame({"first": first, "links": links, "joined": first[place]})
+        return found[links > 0]
 
     found = stored(
-        met.groupBy(*cell, "a", "b").applyInPandas(compare, "first long, links long, joined long"),
+        met.groupBy(*group, "a", "b").applyInPandas(compare, "first long, links long, joined long"),
         "found",
     )
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("first").alias("a"), F.col("joined").alias("b")))
     named = (
-        classes.join(counts, "first").join(roots.withColumnRenamed("node", "first"), "first", "left")
+        classes.join(counts, "first", "left").join(roots.withColumnRenamed("node", "first"), "first", "left")
         .select(
             *alike,
-            (F.col("links") + F.col("copies") - 1).alias("n_links"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "first").alias("component_id"),
         )
     )

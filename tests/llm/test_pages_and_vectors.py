@@ -89,6 +89,24 @@ def test_near_vectors_match_all_cosines(spark, monkeypatch, cell):
     assert vector_groups.near_vectors(frame.where("false")).count() == 0
 
 
+def test_links_within_a_block_and_across_two_are_those_of_all_pairs():
+    x = np.random.default_rng(5).normal(size=(700, 3))
+    weights = np.arange(1, 701)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & ~np.eye(700, dtype=bool)
+    links, place = vector_groups.near_and_joined(x, None, weights, 0.93)
+    assert (links == near @ weights).all() and (place == 0).all()
+    near[:300, :300] = near[300:, 300:] = False
+    links, _ = vector_groups.near_and_joined(x[:300], x[300:], weights, 0.93)
+    assert (links == near @ weights).all()
+
+
+def test_a_pair_just_below_the_least_cosine_is_no_link():
+    for cosine, linked in ((0.93 - 1e-9, 0), (0.93 + 1e-9, 1)):  # alike in single precision
+        pair = np.array([[1, 0], [cosine, np.sqrt(1 - cosine**2)]])
+        assert vector_groups.near_and_joined(pair, None, np.ones(2, int), 0.93)[0].tolist() == [linked] * 2
+
+
 def test_vectors_of_another_length_take_no_part(spark):
     rows = [(0, [1.0, 2.0]), (1, []), (2, [0.5, 0.5]), (3, [9.0]), (20, None), (40, [])]
     vectors = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
