@@ -26,6 +26,10 @@ from masterymap.sources.activity import KINDS
 
 POINT_KEY = ("user_id", "subject", "year", "area", "point_id")
 
+# Anything but digits and commas.
+_UNUSUAL_PATTERN = r"[^0-9,]"
+# A number beyond the int range.
+_NO_INT = 1 << 40
 # An empty inner id: a comma at the start, or two commas with only spaces between.
 _EMPTY_ID_PATTERN = r"(^|,) *(,|\z)"
 # A list of non-empty ids breaks the form ' *-?[0-9]+ *' exactly when it holds
@@ -51,29 +55,25 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each raw line once, keeping the line.
 
     An id is valid when it is '-'? and ASCII digits in the int range with
-    only spaces around it. The form is checked with one regex over the
-    list that needs no backtracking (lines hold thousands of ids); the
-    range is checked from the int cast of the split list, which is needed
-    anyway, and only on lists with a run of ten or more digits. No lambda
-    function is used, so the whole parse stays in whole-stage code
-    generation and shares its common subexpressions.
+    only spaces around it. A list of digits and commas whose ids all cast to
+    int is well formed; only the others are searched for what is wrong with
+    them, by patterns that take far longer. No lambda function is used, so the
+    whole parse stays in whole-stage code generation and shares its common
+    subexpressions.
 
     Adds user_id, slot, question_ids (array<int>, empty for a list of only
     commas) and reason (null for a well-formed line, else why it is
     rejected). ``keep`` names further input columns to carry along.
     """
-    fields = F.split(F.col("line"), "_", -1)
-    user_text = F.get(fields, 0)
-    id_field = F.get(fields, 2)
-    id_list = F.regexp_replace(id_field, r",+\z", "")
-    ids = F.when(id_list == F.lit(""), F.array().cast("array<int>")).otherwise(
-        F.split(id_list, ",", -1).try_cast("array<int>")
-    )
-    user_id = int_text(user_text)
+    fields, id_field = F.col("fields"), F.get("fields", F.lit(2))
+    id_list, ids, user_id = F.col("id_list"), F.col("question_ids"), F.col("user_id")
+    # Looking for a number that no int equals gives null if an id failed to cast.
+    all_cast = F.array_contains(ids.cast("array<bigint>"), F.lit(_NO_INT)).isNotNull()
     reason = (
         F.when(F.size(fields) < 3, F.lit(REASON_FIELDS))
         .when(id_field == F.lit(""), F.lit(REASON_EMPTY_LIST))
         .when(user_id.isNull(), F.lit(REASON_USER))
+        .when(all_cast & ~id_list.rlike(_UNUSUAL_PATTERN), F.lit(None))
         .when(
             (id_list != F.lit("")) & id_list.rlike(_EMPTY_ID_PATTERN),
             F.lit(REASON_EMPTY_ID),
@@ -85,15 +85,29 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             F.lit(REASON_BAD_ID),
         )
     )
-    return lines.select(
-        "kind",
-        "line",
-        "dumped_at",
-        *keep,
-        user_id.alias("user_id"),
-        F.get(fields, 1).alias("slot"),
-        ids.alias("question_ids"),
-        reason.alias("reason"),
+    carried = ["kind", "line", "dumped_at", *keep]
+    # One step after another, so that each is worked out once.
+    return (
+        lines.select(*carried, F.split("line", "_", -1).alias("fields"))
+        .select(
+            *carried,
+            "fields",
+            int_text(F.get("fields", F.lit(0))).alias("user_id"),
+            F.rtrim(id_field, F.lit(",")).alias("id_list"),
+        )
+        .withColumn(
+            "question_ids",
+            F.when(id_list == F.lit(""), F.array().cast("array<int>")).otherwise(
+                F.split(id_list, ",", -1).try_cast("array<int>")
+            ),
+        )
+        .select(
+            *carried,
+            "user_id",
+            F.get("fields", F.lit(1)).alias("slot"),
+            "question_ids",
+            reason.alias("reason"),
+        )
     )
 
 
