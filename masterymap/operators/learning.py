@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterymap.operators.activity import POINT_KEY
-from masterymap.operators.joins import bounded_lookup
+from masterymap.operators.joins import bounded_broadcast, bounded_lookup
 from masterymap.session import written
 
 
@@ -121,8 +121,8 @@ def _moved(
     value, sign = ("ability", -1) if key == "user_id" else ("difficulty", 1)
     chance = 1 / (1 + F.exp(F.col("ability") - F.col("difficulty")))
     found = (
-        sums.join(abilities, "user_id")
-        .join(difficulties, "question_id")
+        sums.join(bounded_broadcast(abilities), "user_id")
+        .join(bounded_broadcast(difficulties), "question_id")
         .withColumn("chance", chance)
         .groupBy(key)
         .agg(
@@ -135,6 +135,13 @@ def _moved(
     return found.select(key, (F.col(value) + step).alias(value), step.alias("step"))
 
 
+def answer_sums(answers: DataFrame) -> DataFrame:
+    """Finish and wrong answers together (n) and wrong ones, per learner and question."""
+    return answers.where(F.col("kind").isin("finish", "wrong")).groupBy("user_id", "question_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("kind") == "wrong").alias("n_wrong")
+    )
+
+
 def difficulty_scale(answers: DataFrame, tolerance: float = 1e-5, rounds: int = 50) -> DataFrame:
     """Questions on one scale of difficulty, whoever answered them.
 
@@ -145,18 +152,15 @@ def difficulty_scale(answers: DataFrame, tolerance: float = 1e-5, rounds: int =
     rate moves by more than ``tolerance`` in a round. ``adjusted_rate`` is the
     chance that a learner of average ability gets the question wrong.
 
-    Answers are summed per learner and question once. A round is two passes over
-    these sums, and only its largest step and two means reach the driver.
+    ``answers`` may also be the sums of :func:`answer_sums`. These are written
+    twice, by learner and by question, so that a round's two passes send little
+    more than a row for each learner and question. Only a round's largest step and
+    two means reach the driver.
     """
-    n = F.count(F.lit(1))
-    sums = written(
-        answers.where(F.col("kind").isin("finish", "wrong"))
-        .groupBy("user_id", "question_id")
-        .agg(n.alias("n"), F.count_if(F.col("kind") == "wrong").alias("n_wrong")),
-        "answer-sums",
-    )
+    sums = written(answers if "n_wrong" in answers.columns else answer_sums(answers), "answer-sums")
+    by_question = written(sums.repartition("question_id"), "question-sums")
     abilities = sums.select("user_id").distinct().withColumn("ability", F.lit(0.0))
-    difficulties = sums.select("question_id").distinct().withColumn("difficulty", F.lit(0.0))
+    difficulties = by_question.select("question_id").distinct().withColumn("difficulty", F.lit(0.0))
     centre = 0.0
     for _ in range(rounds):
         abilities = written(_moved(sums, abilities, difficulties, "user_id", 0.0), "abilities").drop("step")
@@ -165,14 +169,14 @@ def difficulty_scale(answers: DataFrame, tolerance: float = 1e-5, rounds: int =
         abilities = abilities.withColumn("ability", F.col("ability") - shift)
         difficulties = difficulties.withColumn("difficulty", F.col("difficulty") - shift)
         moved = written(
-            _moved(sums, abilities, difficulties, "question_id", centre - shift), "difficulties"
+            _moved(by_question, abilities, difficulties, "question_id", centre - shift), "difficulties"
         )
         rate, before = (1 / (1 + F.exp(-d)) for d in (F.col("difficulty"), F.col("difficulty") - F.col("step")))
         centre, most = moved.agg(F.avg("difficulty"), F.max(F.abs(rate - before))).first()
         difficulties = moved.drop("step")
         if (most or 0.0) <= tolerance:
             break
-    totals = sums.groupBy("question_id").agg(F.sum("n").alias("n"), F.sum("n_wrong").alias("n_wrong"))
+    totals = by_question.groupBy("question_id").agg(F.sum("n").alias("n"), F.sum("n_wrong").alias("n_wrong"))
     return totals.join(difficulties, "question_id").select(
         "question_id",
         (F.col("n") - F.col("n_wrong")).alias("n_finish"),

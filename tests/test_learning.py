@@ -35,6 +35,9 @@ def test_difficulties_maximise_the_likelihood(spark):
     for i, x in zip(items, d):
         assert abs(found[i].adjusted_rate - 1 / (1 + math.exp(-x))) < 1e-4
         assert found[i].n_finish + found[i].n_wrong == (q == items.index(i)).sum()
+    summed = learning.difficulty_scale(learning.answer_sums(spark.createDataFrame(rows, ANSWERS)))
+    for r in summed.collect():
+        assert abs(r.adjusted_rate - found[r.question_id].adjusted_rate) < 1e-9
     assert learning.difficulty_scale(spark.createDataFrame([], ANSWERS)).count() == 0
 
 
