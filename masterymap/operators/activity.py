@@ -171,26 +171,29 @@ def by_learner(
     overload a task: such learners are reported on apart, from lines that stay
     spread, where repeated answers are summed before they travel.
     """
-    learner = int_text(F.get(F.split("line", "_", 2), 0))
+    learner = int_text(F.substring_index("line", "_", 1))
     sizes = lines.groupBy(learner.alias("user_id")).count().where("user_id is not null")
     large = F.when(F.col("count") > task_lines, F.col("user_id"))
     total, spread = sizes.agg(F.sum("count"), F.collect_list(large)).first()
     tasks = max(lines.sparkSession.sparkContext.defaultParallelism, (total or 0) // task_lines + 1)
-    parsed = parse_lines(lines, keep).where(F.col("user_id").isNotNull())
-    is_spread = F.col("user_id").isin(spread)
-    together = parsed.where(~is_spread).repartition(tasks, "user_id")
-    found = report(explode_ids(together, columns))
+    # Lines are chosen by their first field, so that choosing needs no parse of its own.
+    together = parse_lines(lines.where(learner.isNotNull() & ~learner.isin(spread)), keep)
+    found = report(explode_ids(together.repartition(tasks, "user_id"), columns))
     if spread:
-        found = found.unionByName(report(explode_ids(parsed.where(is_spread), columns)))
+        apart = parse_lines(lines.where(learner.isin(spread)), keep)
+        found = found.unionByName(report(explode_ids(apart, columns)))
     return found
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
-    """The rejected lines with their kind, export time and the reason."""
-    return (
-        parse_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("kind", "line", "dumped_at", "reason")
+    """The rejected lines with their kind, export time and the reason.
+
+    Accepted lines are left out by the explode: a filter on the reason would
+    parse lines a second time.
+    """
+    rejected = F.when(F.col("reason").isNotNull(), F.array("reason"))
+    return parse_lines(lines).select(
+        "kind", "line", "dumped_at", F.explode(rejected).alias("reason")
     )
 
 

@@ -343,6 +343,15 @@ def rate_cells(
     )
 
 
+def rate_cells_by_row(weak: DataFrame, version: int) -> DataFrame:
+    """The cells of :func:`rate_cells`, spread by ranges of their row key.
+
+    Learner-points travel as numbers and become text where they are written,
+    once; :func:`write_cells` takes them as they lie with ``spread=True``.
+    """
+    return rate_cells(weak.repartitionByRange(F.col("user_id").cast("string")), version)
+
+
 def index_cells(
     index: DataFrame,
     key_columns: Sequence[str],

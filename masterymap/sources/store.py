@@ -79,6 +79,7 @@ def write_cells(
     mode: str = "append",
     table: str | None = None,
     inputs: Iterable[str] | None = None,
+    spread: bool = False,
 ) -> None:
     """Write cells as a store laid out by row key.
 
@@ -89,7 +90,8 @@ def write_cells(
     that table is emptied if there are no cells for it. Writing over a
     location that ``cells`` reads from is refused, since the overwrite would
     delete its own input; ``inputs`` names the locations read, which spares
-    listing their files.
+    listing their files. ``spread`` tells that the cells are those of one table
+    and spread by ranges of their row key already.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}")
@@ -100,10 +102,11 @@ def write_cells(
         if any(overlap(location(spark, p), target) for p in read):
             raise ValueError("refusing to overwrite a location the cells are read from")
     written = Observation()
+    by_row = cells.select(*CELL_COLUMNS)
+    if not spread:
+        by_row = by_row.repartitionByRange("table_name", "row_key")
     laid_out = (
-        cells.select(*CELL_COLUMNS)
-        .repartitionByRange("table_name", "row_key")
-        .sortWithinPartitions("table_name", "row_key", "family", "qualifier", "version")
+        by_row.sortWithinPartitions("table_name", "row_key", "family", "qualifier", "version")
         .observe(written, F.count(F.lit(1)).alias("cells"))
     )
     # Appended runs overlap in row keys; a filter in each file tells which keys it holds.

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from masterymap.operators import activity, mastery
 from masterymap.operators.activity import POINT_KEY
 from masterymap.operators.catalog import question_points
-from masterymap.operators.cells import CELL, GRASP_TABLE, latest_versions, rate_cells
+from masterymap.operators.cells import CELL, GRASP_TABLE, latest_versions, rate_cells, rate_cells_by_row
 from masterymap.operators.joins import bounded_lookup
 from masterymap.sources.activity import KINDS, read_activity_stream
 from masterymap.sources.store import CELL_SCHEMA, read_cells, write_cells
@@ -101,12 +101,9 @@ def start_weak_points_stream(
     """
     root = checkpoint_path.rstrip("/")
     lines = read_activity_stream(spark, export_paths, export_format, max_files_per_trigger)
-    parsed = activity.parse_lines(lines)
-    rejected = parsed.where(F.col("reason").isNotNull()).select(
-        "kind", "line", "dumped_at", "reason"
-    )
     quarantine = (
-        rejected.writeStream.queryName("activity_quarantine_stream")
+        activity.quarantine(lines)
+        .writeStream.queryName("activity_quarantine_stream")
         .format("parquet")
         .option("path", quarantine_path)
         .option("checkpointLocation", f"{root}/quarantine")
@@ -125,7 +122,11 @@ def start_weak_points_stream(
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             grasp = read_cells(batch.sparkSession, store_path, GRASP_TABLE)
-            write_cells(point_changes(batch, grasp, time.time_ns() // 1_000_000), store_path)
+            now = time.time_ns() // 1_000_000
+            if grasp.isEmpty():
+                write_cells(rate_cells_by_row(batch.where("is_weak"), now), store_path, spread=True)
+            else:
+                write_cells(point_changes(batch, grasp, now), store_path)
 
     write = batch_writer(results_path, publish)
 
@@ -153,8 +154,6 @@ def point_changes(rated: DataFrame, grasp: DataFrame, now: int) -> DataFrame:
     rate = F.when(F.col("is_weak"), F.col("wrong_rate"))
     fresh = rate_cells(rated.withColumn("wrong_rate", rate), now).drop("version")
     learners = fresh.select("table_name", "row_key").distinct()
-    if grasp.isEmpty():
-        return fresh.where(F.col("value").isNotNull()).select(*CELL, "value", F.lit(now).alias("version"))
     stored = latest_versions(grasp.join(learners, ["table_name", "row_key"], "left_semi"), 1).select(
         *CELL, F.col("value").alias("stored"), F.col("version").alias("stored_version")
     )
@@ -224,4 +223,7 @@ def publish_weak_points(
     they are, and a failed publish leaves the previous ``grasp`` readable.
     """
     current = current_weak_points(spark, results_path)
-    write_cells(rate_cells(current, version), store_path, "replace_tables", GRASP_TABLE, [results_path])
+    write_cells(
+        rate_cells_by_row(current, version), store_path, "replace_tables", GRASP_TABLE,
+        [results_path], spread=True,
+    )

@@ -5,7 +5,7 @@ import os
 from masterymap.operators import activity, mastery
 from masterymap.sources.activity import read_activity
 from masterymap.sources.catalog import read_questions
-from masterymap.sources.store import read_cells
+from masterymap.sources.store import read_cells, write_cells
 from masterymap.operators import cells
 
 
@@ -71,3 +71,24 @@ def test_a_large_catalog_meets_sums_instead_of_answers(spark, data_root):
     below = plans[1].split("SortMergeJoin")[1]  # what the join reads
     assert "HashAggregate(keys=[kind" in below and "BroadcastHashJoin" not in plans[1]
     assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_lines_are_parsed_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    lines = read_activity(spark, {"wrong": os.path.join(folder, "log_wrong.parquet")})
+    for report in (activity.quarantine(lines), activity.by_learner(lines, lambda answers: answers)):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        assert not [x for x in plan.splitlines() if "Filter " in x and "split(" in x]
+
+
+def test_rates_become_text_after_they_are_spread(spark, tmp_path):
+    weak = spark.range(1_000).selectExpr(
+        "int(id % 300) user_id", "1 subject", "2018 year", "int(id) area", "7 point_id",
+        "1 / (id + 1) wrong_rate",
+    )
+    by_row = cells.rate_cells_by_row(weak, 5)
+    above, below = _plan(by_row).split("Exchange rangepartitioning")
+    assert "concat_ws" in above and "concat_ws" not in below
+    write_cells(by_row, str(tmp_path / "spread"), spread=True)
+    stored = read_cells(spark, str(tmp_path / "spread"))
+    assert sorted(stored.collect()) == sorted(cells.rate_cells(weak, 5).collect())
