@@ -82,8 +82,8 @@ def weak_points_job(
         weak.write.mode("overwrite").parquet(results_path)
         weak = spark.read.schema(weak.schema).parquet(results_path)
     write_cells(
-        cells.rate_cells(weak, version), store_path, _store_mode(mode), cells.GRASP_TABLE,
-        [catalog_path, *export_paths.values()],
+        cells.rate_cells_by_row(weak, version), store_path, _store_mode(mode), cells.GRASP_TABLE,
+        [catalog_path, *export_paths.values()], spread=True,
     )
     return weak
 
