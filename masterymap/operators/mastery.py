@@ -88,19 +88,21 @@ def join_finish_wrong(point_counts: DataFrame) -> DataFrame:
 
 
 def attach_collect(finish_wrong: DataFrame, point_counts: DataFrame) -> DataFrame:
-    """Add bookmark counts (0 when none); bookmark-only keys do not appear."""
+    """Add bookmark counts (0 when none); bookmark-only keys do not appear.
+
+    Both tables have one row per key. One grouping brings them together: a join
+    would send both again, even where each learner's counts are in one place.
+    """
+    none = F.lit(None).cast("bigint")
     collect = point_counts.where(F.col("kind") == "collect").select(
-        *POINT_KEY, F.col("n").alias("n_collect")
+        *POINT_KEY, none.alias("n_finish"), none.alias("n_wrong"), F.col("n").alias("n_collect")
     )
+    counts = finish_wrong.select(*POINT_KEY, "n_finish", "n_wrong", none.alias("n_collect"))
     return (
-        finish_wrong.where((F.col("n_finish") + F.col("n_wrong")) > 0)
-        .join(collect, list(POINT_KEY), "left")
-        .select(
-            *POINT_KEY,
-            "n_finish",
-            "n_wrong",
-            F.coalesce("n_collect", F.lit(0)).cast("bigint").alias("n_collect"),
-        )
+        counts.unionByName(collect)
+        .groupBy(*POINT_KEY)
+        .agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("n_finish", "n_wrong", "n_collect")))
+        .where((F.col("n_finish") + F.col("n_wrong")) > 0)
     )
 
 

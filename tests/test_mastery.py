@@ -132,3 +132,24 @@ def test_learners_are_reported_on_alike_together_or_spread(spark, questions):
     # Only the lines travel, not the answers or their counts.
     plan = together._jdf.queryExecution().executedPlan().toString()
     assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_bookmark_counts_join_without_travelling_again(spark, questions):
+    # Made-up export lines.
+    rows = [("wrong", "7_a_1,2"), ("finish", "7_a_1"), ("collect", "7_a_1,1,6"), ("collect", "9_a_6")]
+
+    def with_bookmarks(answers):
+        counts = activity.point_counts(activity.scored_answers(answers, questions))
+        return mastery.attach_collect(mastery.join_finish_wrong(counts), counts)
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = activity.by_learner(_lines(spark, rows), with_bookmarks)
+        plan = counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        found = {(r["user_id"], r["n_finish"], r["n_wrong"], r["n_collect"]) for r in counts.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {(7, 1, 2, 2)}
+    # Only the lines travel, when learners are brought together.
+    sent = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x]
+    assert sent and all("REPARTITION_BY_NUM" in x for x in sent)
