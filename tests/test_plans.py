@@ -2,7 +2,9 @@
 
 import os
 
-from masterymap.operators import activity, mastery
+from pyspark.sql import functions as F
+
+from masterymap.operators import activity, joins, mastery
 from masterymap.sources.activity import read_activity
 from masterymap.sources.catalog import read_questions
 from masterymap.sources.store import read_cells, write_cells
@@ -73,6 +75,15 @@ def test_a_large_catalog_meets_sums_instead_of_answers(spark, data_root):
     assert sorted(few.collect()) == sorted(many.collect())
 
 
+def test_memory_decides_how_large_a_lookup_is_broadcast(spark):
+    catalog = spark.range(2_100_000).selectExpr("int(id) question_id", "int(id % 7) point_id")
+    lookup, small = joins.sized_lookup(catalog, "question_id")
+    assert small and "strategy=broadcast" in lookup._jdf.queryExecution().analyzed().toString()
+    assert not joins.sized_lookup(catalog, "question_id", 2_000_000)[1]
+    named = catalog.withColumn("name", F.lit("x"))
+    assert joins.lookup_rows(catalog) > joins.lookup_rows(named) == joins.DEFAULT_BROADCAST_ROWS
+
+
 def test_lines_are_parsed_once(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     lines = read_activity(spark, {"wrong": os.path.join(folder, "log_wrong.parquet")})
